@@ -1,0 +1,22 @@
+"""Joins against small lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The size is measured (one job that stops after ``max_rows + 1`` rows), not
+    assumed: a lookup that grows with the data beyond the bound is joined with
+    an ordinary shuffle join instead, where adaptive execution can still split
+    skewed keys.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup
