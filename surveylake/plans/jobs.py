@@ -19,12 +19,15 @@ from surveylake.plans import estimates as E
 from surveylake.plans import quality as Q
 from surveylake.plans import report as R
 from surveylake.plans import editions as ED
+from surveylake.plans import models as M
+from surveylake.plans import pulse as P
+from surveylake.streaming import answer_log as AL
 from surveylake.plans.editions import unified_view
 from surveylake.session import job_root
 from surveylake.sources.catalog import catalog_table as register_table
 from surveylake.sources.catalog import sql_view as register_view
 from surveylake.sources.parquet import parquet_scan, parquet_sink, partitioned_scan, partitioned_sink
-from surveylake.sources.tables import read_manifest
+from surveylake.sources.tables import MAX_CONFIG_ROWS, read_manifest, read_table
 
 # Name under which the unified table is registered in the catalog and as a view.
 UNIFIED_TABLE_NAME = "unified_survey"
@@ -368,3 +371,175 @@ def weighted_seniority_share(spark: SparkSession, source_root: str) -> DataFrame
 def language_heavy_hitters(spark: SparkSession, source_root: str) -> DataFrame:
     """Approximate ten most mentioned languages over all editions."""
     return E.language_heavy_hitters(_unified(spark, source_root))
+
+
+# --- pulse answer log ------------------------------------------------------
+
+ANSWER_LOG_TABLE = "answer_events"
+QUESTIONS_TABLE = "questions"
+
+
+def _events(spark: SparkSession, source_root: str) -> DataFrame:
+    return read_table(spark, source_root, ANSWER_LOG_TABLE)
+
+
+def _questions(spark: SparkSession, source_root: str) -> DataFrame:
+    return read_table(spark, source_root, QUESTIONS_TABLE)
+
+
+def _valid(spark: SparkSession, source_root: str) -> DataFrame:
+    return AL.valid_events(_events(spark, source_root), AL.question_lookup(_questions(spark, source_root)))
+
+
+def _current(spark: SparkSession, source_root: str) -> DataFrame:
+    return AL.current_answers(_valid(spark, source_root))
+
+
+def _question_codes(spark: SparkSession, source_root: str) -> list[str]:
+    rows = _questions(spark, source_root).select("question_code", "position").limit(MAX_CONFIG_ROWS + 1).collect()
+    if len(rows) > MAX_CONFIG_ROWS:
+        raise ValueError("the questionnaire has too many questions to pivot")
+    return [r.question_code for r in sorted(rows, key=lambda r: (r.position, r.question_code))]
+
+
+def ingest_answer_events(spark: SparkSession, source_root: str) -> DataFrame:
+    """Land the answer log with the streaming job; returns the landed valid events."""
+    root = job_root(spark, "ingest_answer_events", source_root)
+    query = AL.start_ingest(
+        spark,
+        source_root,
+        _questions(spark, source_root),
+        f"{root}/valid",
+        f"{root}/quarantine",
+        f"{root}/checkpoint",
+        file_glob=f"{ANSWER_LOG_TABLE}.parquet",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/valid").select(*AL.EVENT_COLUMNS)
+
+
+def quarantine_answer_events(spark: SparkSession, source_root: str) -> DataFrame:
+    """Invalid events of the answer log with the reason each was rejected."""
+    return AL.invalid_events(_events(spark, source_root), AL.question_lookup(_questions(spark, source_root)))
+
+
+def latest_answers(spark: SparkSession, source_root: str) -> DataFrame:
+    """Keep the current-answers table merged by the streaming job; returns its current answers."""
+    root = job_root(spark, "latest_answers", source_root)
+    query = AL.start_current_answers(
+        spark,
+        source_root,
+        _questions(spark, source_root),
+        f"{root}/current",
+        f"{root}/checkpoint",
+        file_glob=f"{ANSWER_LOG_TABLE}.parquet",
+    )
+    query.awaitTermination()
+    return AL.read_current_answers(spark, f"{root}/current")
+
+
+def pulse_wide_responses(spark: SparkSession, source_root: str) -> DataFrame:
+    """One row per pulse respondent with a column per question."""
+    valid = _valid(spark, source_root)
+    return P.wide_responses(valid, AL.current_answers(valid), _question_codes(spark, source_root))
+
+
+def append_pulse_to_unified(spark: SparkSession, source_root: str) -> DataFrame:
+    """Add the submitted pulse responses to the unified table as their own edition."""
+    root, _ = _landed_unified(spark, source_root, "append_pulse_to_unified")
+    pulse_rows = P.pulse_as_unified(pulse_wide_responses(spark, source_root))
+    partitioned_sink(pulse_rows, f"{root}/unified", "edition", replace="present")
+    unified = partitioned_scan(spark, f"{root}/unified")
+    return unified.where(F.col("edition") == F.lit(P.PULSE_EDITION)).select(*UNIFIED_NAMES)
+
+
+def pulse_completion_funnel(spark: SparkSession, source_root: str) -> DataFrame:
+    """Respondents who reached each question, against those who started."""
+    return P.completion_funnel(_valid(spark, source_root), _questions(spark, source_root))
+
+
+def pulse_dropoff(spark: SparkSession, source_root: str) -> DataFrame:
+    """Furthest question answered by respondents who never submitted."""
+    return P.dropoff(_valid(spark, source_root), _questions(spark, source_root))
+
+
+def pulse_hourly_activity(spark: SparkSession, source_root: str) -> DataFrame:
+    """Events, starts, submits and respondents per hour of answering."""
+    return P.hourly_activity(_valid(spark, source_root))
+
+
+def pulse_sessions(spark: SparkSession, source_root: str) -> DataFrame:
+    """Respondents' activity split into sessions."""
+    return P.sessions(_valid(spark, source_root))
+
+
+def pulse_time_to_complete(spark: SparkSession, source_root: str) -> DataFrame:
+    """Seconds from start to submit per respondent."""
+    return P.time_to_complete(_valid(spark, source_root))
+
+
+def pulse_speeders(spark: SparkSession, source_root: str) -> DataFrame:
+    """Respondents who completed implausibly fast; also written to a review table."""
+    flagged = P.speeders(_valid(spark, source_root))
+    path = job_root(spark, "pulse_speeders", source_root) + "/review"
+    parquet_sink(flagged, path)
+    return parquet_scan(spark, path)
+
+
+def pulse_late_events(spark: SparkSession, source_root: str) -> DataFrame:
+    """Events that reached the server more than an hour after answering."""
+    return P.late_events(_events(spark, source_root))
+
+
+def pulse_answer_counts(spark: SparkSession, source_root: str) -> DataFrame:
+    """Respondents per choice of every choice question, over current answers."""
+    return P.answer_counts(_current(spark, source_root), _questions(spark, source_root))
+
+
+def pulse_answer_revisions(spark: SparkSession, source_root: str) -> DataFrame:
+    """How often respondents changed their answer, per question."""
+    return P.answer_revisions(_valid(spark, source_root))
+
+
+def pulse_top_languages(spark: SparkSession, source_root: str) -> DataFrame:
+    """Ten languages chosen by most pulse respondents."""
+    return P.top_languages(_current(spark, source_root))
+
+
+def pulse_device_mix(spark: SparkSession, source_root: str) -> DataFrame:
+    """Respondents and completion rate per device type."""
+    return P.device_mix(_valid(spark, source_root))
+
+
+def pulse_hourly_active_approx(spark: SparkSession, source_root: str) -> DataFrame:
+    """Approximate distinct respondents per arrival hour."""
+    return P.hourly_active_approx(_events(spark, source_root))
+
+
+def pulse_arrival_lag_quantiles(spark: SparkSession, source_root: str) -> DataFrame:
+    """Approximate quantiles of the arrival lag."""
+    return P.arrival_lag_quantiles(_events(spark, source_root))
+
+
+def pulse_vs_latest_seniority(spark: SparkSession, source_root: str) -> DataFrame:
+    """Seniority shares of the pulse next to the latest survey edition."""
+    valid = _valid(spark, source_root)
+    return P.pulse_vs_latest_seniority(valid, AL.current_answers(valid), _unified(spark, source_root))
+
+
+# --- models ----------------------------------------------------------------
+
+
+def predict_high_pay(spark: SparkSession, source_root: str) -> DataFrame:
+    """Test AUC of a high-pay classifier trained on the earlier editions."""
+    return M.predict_high_pay(spark, _unified(spark, source_root))
+
+
+def predict_seniority(spark: SparkSession, source_root: str) -> DataFrame:
+    """Test accuracy of a seniority classifier trained on the 2024 edition."""
+    return M.predict_seniority(spark, _unified(spark, source_root))
+
+
+def respondent_segments(spark: SparkSession, source_root: str) -> DataFrame:
+    """Profile segments of respondents and what characterises each."""
+    return M.respondent_segments(_unified(spark, source_root))
