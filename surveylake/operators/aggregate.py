@@ -93,11 +93,13 @@ def share_within(
     g, k = names
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
     counts = df.groupBy(_c(grp).alias(g), _c(category).alias(k)).agg(measure.alias("n"))
-    categories = counts.select(F.sort_array(F.collect_set(F.col(k))).alias("categories")).scalar()
+    # Wrapped in a struct so that a null category is kept by collect_set.
+    categories = counts.select(F.sort_array(F.collect_set(F.struct(F.col(k).alias("v")))).alias("c")).scalar()
     grid = (
         counts.groupBy(g)
         .agg(F.sum("n").alias("_total"))
-        .select(F.col(g), F.col("_total"), F.explode(categories).alias(k))
+        .select(F.col(g), F.col("_total"), F.explode(categories).alias("_c"))
+        .select(F.col(g), F.col("_total"), F.col("_c.v").alias(k))
         .alias("_grid")
     )
     cells = counts.alias("_cells")

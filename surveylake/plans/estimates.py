@@ -101,47 +101,48 @@ def raking_rows(unified: DataFrame, edition_prefix: str) -> DataFrame:
     )
 
 
-def fit_raking(table: pd.DataFrame) -> pd.DataFrame:
-    """Iterative proportional fitting of one weight per (gender, region) cell.
+def raking_fitter(tolerance: float = RAKING_TOLERANCE, max_iterations: int = RAKING_MAX_ITERATIONS):
+    """The pandas function that fits raking weights on one small table.
 
-    ``table`` holds the sample cells (kind 'cell') and the reference margins
-    (kind 'gender' and 'region'), all as counts. Target margins are the
-    reference shares times the sample size; weights start at 1 and are scaled
-    to each margin in turn until both match within the tolerance.
+    It is built as a closure so that it is shipped to the executors by value
+    and needs nothing but pandas there.
     """
-    cells = table[table.kind == "cell"].reset_index(drop=True)
-    ref_g = table[table.kind == "gender"].set_index("gender")["n"].astype(float)
-    ref_r = table[table.kind == "region"].set_index("region")["n"].astype(float)
-    if set(cells.gender) != set(ref_g.index):
-        raise ValueError(f"gender categories differ between editions: {sorted(set(cells.gender) ^ set(ref_g.index))}")
-    if set(cells.region) != set(ref_r.index):
-        raise ValueError(f"region categories differ between editions: {sorted(set(cells.region) ^ set(ref_r.index))}")
-    n = cells["n"].astype(float)
-    total = n.sum()
-    target_g = ref_g / ref_g.sum() * total
-    target_r = ref_r / ref_r.sum() * total
-    w = pd.Series(1.0, index=cells.index)
-    for _ in range(RAKING_MAX_ITERATIONS):
-        got_g = (n * w).groupby(cells.gender).sum()
-        w = w * cells.gender.map(target_g / got_g)
-        got_r = (n * w).groupby(cells.region).sum()
-        w = w * cells.region.map(target_r / got_r)
-        got_g = (n * w).groupby(cells.gender).sum()
-        err = max(
-            ((got_g - target_g[got_g.index]).abs() / target_g[got_g.index]).max(),
-            (((n * w).groupby(cells.region).sum() - target_r) / target_r).abs().max(),
+
+    def fit(table: pd.DataFrame) -> pd.DataFrame:
+        """Iterative proportional fitting of one weight per (gender, region) cell.
+
+        ``table`` holds the sample cells (kind 'cell') and the reference margins
+        (kind 'gender' and 'region'), all as counts. Target margins are the
+        reference shares times the sample size; weights start at 1 and are
+        scaled to each margin in turn until both match within the tolerance.
+        """
+        cells = table[table.kind == "cell"].reset_index(drop=True)
+        ref_g = table[table.kind == "gender"].set_index("gender")["n"].astype(float)
+        ref_r = table[table.kind == "region"].set_index("region")["n"].astype(float)
+        for name, sample, ref in (("gender", set(cells.gender), set(ref_g.index)), ("region", set(cells.region), set(ref_r.index))):
+            if sample != ref:
+                raise ValueError(f"{name} categories differ between the editions: {sorted(sample ^ ref)}")
+        n = cells["n"].astype(float)
+        total = n.sum()
+        target_g = ref_g / ref_g.sum() * total
+        target_r = ref_r / ref_r.sum() * total
+        w = pd.Series(1.0, index=cells.index)
+        for _ in range(max_iterations):
+            w = w * cells.gender.map(target_g / (n * w).groupby(cells.gender).sum())
+            w = w * cells.region.map(target_r / (n * w).groupby(cells.region).sum())
+            got_g = (n * w).groupby(cells.gender).sum()
+            got_r = (n * w).groupby(cells.region).sum()
+            err = max(
+                ((got_g - target_g[got_g.index]).abs() / target_g[got_g.index]).max(),
+                ((got_r - target_r[got_r.index]).abs() / target_r[got_r.index]).max(),
+            )
+            if err < tolerance:
+                break
+        return pd.DataFrame(
+            {"gender": cells.gender, "region": cells.region, "n": cells["n"].astype("int64"), "weight": w, "weighted": n * w}
         )
-        if err < RAKING_TOLERANCE:
-            break
-    return pd.DataFrame(
-        {
-            "gender": cells.gender,
-            "region": cells.region,
-            "n": cells["n"].astype("int64"),
-            "weight": w,
-            "weighted": n * w,
-        }
-    )
+
+    return fit
 
 
 def rake_weights(unified: DataFrame, sample_prefix: str = "2025", reference_edition: str = "2024") -> DataFrame:
@@ -166,9 +167,7 @@ def rake_weights(unified: DataFrame, sample_prefix: str = "2025", reference_edit
         F.lit("region").alias("kind"), F.lit(None).cast("string").alias("gender"), "region", "n"
     )
     table = cells.unionByName(ref_g).unionByName(ref_r)
-    return table.groupBy(F.lit(0).alias("_fit")).applyInPandas(
-        lambda pdf: fit_raking(pdf), schema=_WEIGHTS_SCHEMA
-    )
+    return table.groupBy(F.lit(0).alias("_fit")).applyInPandas(raking_fitter(), schema=_WEIGHTS_SCHEMA)
 
 
 def weighted_seniority_share(

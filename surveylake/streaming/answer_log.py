@@ -163,10 +163,12 @@ def current_answers(valid: DataFrame) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    """The answer log as a stream of Parquet files under ``folder`` with the declared schema."""
+    """The answer log as a stream of Parquet files under ``folder`` (subfolders
+    included) whose names match ``file_glob``, with the declared schema."""
     return (
         spark.readStream.schema(ANSWER_EVENT_SCHEMA)
         .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", 64)
         .parquet(folder)
     )
@@ -187,12 +189,16 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, columns: Sequen
 
     Resent copies carry the same received time, so only the received-date
     partitions present in ``rows`` are read for the check (dynamic partition
-    pruning on the join key).
+    pruning on the join key). The rows are rebalanced on the received date
+    before writing: each date goes to few tasks (few files per partition),
+    and adaptive execution splits a date that holds a large share of the
+    batch instead of writing it from one task.
     """
     landed = _read_if_exists(spark, path)
     if landed is not None:
         rows = rows.join(landed.select("event_id", RECEIVED_DATE), ["event_id", RECEIVED_DATE], "left_anti")
-    rows.select(*columns, RECEIVED_DATE).write.mode("append").partitionBy(RECEIVED_DATE).parquet(path)
+    out = rows.select(*columns, RECEIVED_DATE).hint("rebalance", RECEIVED_DATE)
+    out.write.mode("append").partitionBy(RECEIVED_DATE).parquet(path)
 
 
 def land_batch(
