@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveylake.operators.headers import cleaned_names
+from surveylake.plans.concurrency import run_concurrently
 from surveylake.operators.schema import (
     EDITION_STAMP,
     INGESTED_AT_STAMP,
@@ -99,8 +100,8 @@ def ingest_editions(
         if unknown:
             raise ValueError(f"editions not in the manifest: {sorted(unknown)}")
         editions = [e for e in editions if e.edition in set(only)]
-    meta = []
-    for e in editions:
+
+    def land(e: Edition) -> list[tuple]:
         raw = read_table(spark, source_root, e.source_table)
         raw_headers = list(raw.columns)
         path = f"{cleaned_root}/{e.edition}"
@@ -108,8 +109,14 @@ def ingest_editions(
         written = parquet_scan(spark, path)
         rows = written.count()
         types = {f.name: f.dataType.simpleString() for f in written.schema.fields}
-        for pos, (raw_header, name) in enumerate(cleaned_column_list(raw_headers, e.header_style), start=1):
-            meta.append((e.edition, pos, raw_header, name, types[name], rows))
+        return [
+            (e.edition, pos, raw_header, name, types[name], rows)
+            for pos, (raw_header, name) in enumerate(cleaned_column_list(raw_headers, e.header_style), start=1)
+        ]
+
+    # Editions are independent: their write jobs are submitted together so
+    # that small editions do not leave the cluster idle.
+    meta = [row for rows in run_concurrently(land, editions) for row in rows]
     return spark.createDataFrame(meta, CLEANED_COLUMNS_SCHEMA)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from surveylake.functions.format import format_count, format_percent, share_label
 from surveylake.operators.schema import union_editions
 from surveylake.plans import analyses as A
+from surveylake.plans.concurrency import run_concurrently
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -97,8 +98,13 @@ def report_results(unified: DataFrame) -> dict[str, DataFrame]:
 def publish_report(spark: SparkSession, unified: DataFrame, report_root: str) -> DataFrame:
     """Write one result table per analysis to ``<report_root>/<analysis>``,
     replacing earlier ones, and return all of them read back and stacked."""
-    for name, df in report_results(unified).items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{report_root}/{name}")
+    results = report_results(unified)
+
+    def publish(name: str) -> None:
+        results[name].coalesce(1).write.mode("overwrite").parquet(f"{report_root}/{name}")
+
+    # Each result is a small table of its own; the write jobs run side by side.
+    run_concurrently(publish, list(REPORT_ANALYSES))
     return union_editions(
         spark.read.schema(REPORT_SCHEMA).parquet(f"{report_root}/{name}") for name in REPORT_ANALYSES
     )
