@@ -184,19 +184,36 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+# Beyond this many received dates in one micro-batch the landed table is
+# checked without a partition filter (still exact, only slower).
+MAX_PRUNED_DATES = 10_000
+
+
+def _partition_values(rows: DataFrame, column: str, limit: int) -> list | None:
+    """The distinct values of a partition column in ``rows``, or None when
+    there are more than ``limit`` (the list becomes a partition filter)."""
+    values = [r[0] for r in rows.select(column).distinct().limit(limit + 1).collect()]
+    return values if len(values) <= limit else None
+
+
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Append the rows whose event id is not yet in the table at ``path``.
 
     Resent copies carry the same received time, so only the received-date
-    partitions present in ``rows`` are read for the check (dynamic partition
-    pruning on the join key). The rows are rebalanced on the received date
+    partitions present in ``rows`` are read for the check: the batch's
+    distinct dates (a handful of calendar days) become a partition filter on
+    the landed table. The rows are rebalanced on the received date
     before writing: each date goes to few tasks (few files per partition),
     and adaptive execution splits a date that holds a large share of the
     batch instead of writing it from one task.
     """
     landed = _read_if_exists(spark, path)
     if landed is not None:
-        rows = rows.join(landed.select("event_id", RECEIVED_DATE), ["event_id", RECEIVED_DATE], "left_anti")
+        landed = landed.select("event_id", RECEIVED_DATE)
+        dates = _partition_values(rows, RECEIVED_DATE, MAX_PRUNED_DATES)
+        if dates is not None:
+            landed = landed.where(F.col(RECEIVED_DATE).isin(dates))
+        rows = rows.join(landed, ["event_id", RECEIVED_DATE], "left_anti")
     out = rows.select(*columns, RECEIVED_DATE).hint("rebalance", RECEIVED_DATE)
     out.write.mode("append").partitionBy(RECEIVED_DATE).parquet(path)
 
@@ -264,16 +281,17 @@ def merge_batch(spark: SparkSession, batch: DataFrame, lookup: DataFrame, path:
     overwrite never reads the files it replaces.
     """
     valid = validate_events(dedupe_events(batch), lookup).where(F.col("reason").isNull())
-    incoming = answer_candidates(valid).withColumn("bucket", _bucket(F.col("respondent_token"), buckets))
+    incoming = answer_candidates(valid).withColumn("bucket", _bucket(F.col("respondent_token"), buckets)).persist()
     merged = incoming
     stored = _read_if_exists(spark, path)
     if stored is not None:
-        touched = incoming.select("bucket").distinct()
-        merged = stored.join(touched, "bucket", "left_semi").unionByName(incoming)
+        touched = _partition_values(incoming, "bucket", buckets)
+        merged = stored.where(F.col("bucket").isin(touched)).unionByName(incoming)
     merged = merged.groupBy("bucket", "respondent_token", "question_code").agg(F.max(_winner()).alias("_w")).select(
         "bucket", "respondent_token", "question_code", *[F.col(f"_w.{f}").alias(f) for f in _WINNER_FIELDS]
     )
     merged = merged.checkpoint(eager=True)
+    incoming.unpersist()
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
