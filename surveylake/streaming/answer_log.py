@@ -281,18 +281,24 @@ def merge_batch(spark: SparkSession, batch: DataFrame, lookup: DataFrame, path:
     overwrite never reads the files it replaces.
     """
     valid = validate_events(dedupe_events(batch), lookup).where(F.col("reason").isNull())
-    incoming = answer_candidates(valid).withColumn("bucket", _bucket(F.col("respondent_token"), buckets)).persist()
-    merged = incoming
+    incoming = answer_candidates(valid).withColumn("bucket", _bucket(F.col("respondent_token"), buckets))
+    writer_options = {"partitionOverwriteMode": "dynamic"}
     stored = _read_if_exists(spark, path)
-    if stored is not None:
+    if stored is None:
+        # Nothing stored yet: the batch's winners are the table.
+        incoming.write.mode("overwrite").options(**writer_options).partitionBy("bucket").parquet(path)
+        return
+    incoming = incoming.persist()
+    try:
         touched = _partition_values(incoming, "bucket", buckets)
         merged = stored.where(F.col("bucket").isin(touched)).unionByName(incoming)
-    merged = merged.groupBy("bucket", "respondent_token", "question_code").agg(F.max(_winner()).alias("_w")).select(
-        "bucket", "respondent_token", "question_code", *[F.col(f"_w.{f}").alias(f) for f in _WINNER_FIELDS]
-    )
-    merged = merged.checkpoint(eager=True)
-    incoming.unpersist()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+        merged = merged.groupBy("bucket", "respondent_token", "question_code").agg(F.max(_winner()).alias("_w"))
+        merged = merged.select(
+            "bucket", "respondent_token", "question_code", *[F.col(f"_w.{f}").alias(f) for f in _WINNER_FIELDS]
+        ).checkpoint(eager=True)
+    finally:
+        incoming.unpersist()
+    merged.write.mode("overwrite").options(**writer_options).partitionBy("bucket").parquet(path)
 
 
 def start_current_answers(
