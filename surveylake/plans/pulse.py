@@ -9,23 +9,26 @@ of the events is reduced inside each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveylake.functions.text import is_filled
 from surveylake.functions.time import hour_of, seconds_between
 from surveylake.operators.choices import distinct_choices
+from surveylake.operators.join import broadcast_if_small
 from surveylake.operators.rank import top_k
 from surveylake.plans.analyses import latest
-from surveylake.streaming.answer_log import ANSWER, START, SUBMIT, dedupe_events
+from surveylake.streaming.answer_log import ANSWER, QUESTIONNAIRE_MAX_ROWS, START, SUBMIT, dedupe_events
 
 PULSE_EDITION = "pulse_2026"
 
 # Respondents who finish faster than this many seconds are flagged.
 SPEEDER_SECONDS = 90.0
 
-# A respondent's events more than this far apart start a new session.
-SESSION_GAP = "30 minutes"
+# A respondent's events more than this far apart start a new session; events
+# are first sessionised within time slices of this length.
+SESSION_GAP_SECONDS = 30 * 60
+SESSION_SLICE_SECONDS = 6 * 3600
 
 # Events arriving this many seconds after they were answered are late.
 LATE_SECONDS = 3600.0
@@ -126,7 +129,7 @@ def dropoff(valid: DataFrame, questions: DataFrame) -> DataFrame:
     positions = questions.select("question_code", "position")
     furthest = (
         valid.where(F.col("action") == ANSWER)
-        .join(F.broadcast(positions), "question_code")
+        .join(broadcast_if_small(positions, QUESTIONNAIRE_MAX_ROWS), "question_code")
         .groupBy("respondent_token")
         .agg(F.max(F.struct("position", "question_code")).alias("_last"))
     )
@@ -152,19 +155,39 @@ def hourly_activity(valid: DataFrame) -> DataFrame:
     )
 
 
-def sessions(valid: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Each respondent's activity split where events are more than ``gap`` apart.
+def sessions(valid: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, slice_seconds: int = SESSION_SLICE_SECONDS) -> DataFrame:
+    """Each respondent's activity split where events are more than ``gap_seconds`` apart.
 
-    Built on a session window whose gap is one microsecond longer than
-    ``gap``, so events exactly ``gap`` apart stay in one session.
+    Two steps, so that a respondent with a very large share of the log is
+    not sessionised in one task:
+
+    1. events are cut into fixed time slices per respondent and sessionised
+       within each slice (a session window one microsecond longer than the
+       gap, so events exactly ``gap_seconds`` apart stay together);
+    2. the partial sessions -- at most a few per respondent and slice -- are
+       ordered per respondent and joined where the next one starts within
+       the gap of the latest end so far.
     """
-    window = F.session_window(F.col("answered_at"), f"{gap} 1 microsecond")
-    return valid.groupBy("respondent_token", window.alias("_s")).agg(
-        F.min("answered_at").alias("session_start"),
-        F.max("answered_at").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.max(F.col("action") == SUBMIT).alias("submitted"),
-    ).drop("_s")
+    window = F.session_window(F.col("answered_at"), f"{int(gap_seconds)} seconds 1 microsecond")
+    slice_id = F.floor(F.unix_seconds(F.col("answered_at")) / F.lit(int(slice_seconds)))
+    partial = valid.groupBy("respondent_token", slice_id.alias("_slice"), window.alias("_s")).agg(
+        F.min("answered_at").alias("_start"),
+        F.max("answered_at").alias("_end"),
+        F.count(F.lit(1)).alias("_events"),
+        F.max(F.col("action") == SUBMIT).alias("_submitted"),
+    )
+    w = Window.partitionBy("respondent_token").orderBy("_start", "_end")
+    latest_end = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts_new = latest_end.isNull() | (seconds_between(F.col("_start"), latest_end) > F.lit(float(gap_seconds)))
+    numbered = partial.withColumn("_new", starts_new.cast("int")).withColumn(
+        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy("respondent_token", "_session").agg(
+        F.min("_start").alias("session_start"),
+        F.max("_end").alias("session_end"),
+        F.sum("_events").alias("events"),
+        F.max("_submitted").alias("submitted"),
+    ).drop("_session")
 
 
 def time_to_complete(valid: DataFrame) -> DataFrame:
@@ -202,7 +225,9 @@ def late_events(events: DataFrame, threshold: float = LATE_SECONDS) -> DataFrame
 
 def answer_counts(current: DataFrame, questions: DataFrame) -> DataFrame:
     """Respondents per choice of every single- and multi-choice question, over current answers."""
-    kinds = F.broadcast(questions.where(F.col("kind").isin("single", "multi")).select("question_code", "kind"))
+    kinds = broadcast_if_small(
+        questions.where(F.col("kind").isin("single", "multi")).select("question_code", "kind"), QUESTIONNAIRE_MAX_ROWS
+    )
     rows = current.where(F.col("answer").isNotNull()).join(kinds, "question_code")
     choices = F.when(F.col("kind") == "single", F.array(F.col("answer"))).otherwise(distinct_choices("answer"))
     return (

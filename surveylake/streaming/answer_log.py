@@ -60,6 +60,9 @@ NUMBER_ANSWER_PATTERN = r"^[0-9]{1,3}\z"
 
 RECEIVED_DATE = "received_date"
 
+# Questionnaires up to this many questions are broadcast to the tasks.
+QUESTIONNAIRE_MAX_ROWS = 100_000
+
 
 def received_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
@@ -86,7 +89,7 @@ def question_lookup(questions: DataFrame) -> DataFrame:
             F.col("options").alias("_q_options"),
             F.col("position").alias("_q_position"),
         ),
-        max_rows=100_000,
+        max_rows=QUESTIONNAIRE_MAX_ROWS,
     )
 
 
