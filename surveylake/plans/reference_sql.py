@@ -638,3 +638,111 @@ ORACLES: dict[str, str] = {
     "pulse_device_mix": PULSE_DEVICE_MIX_SQL,
     "pulse_vs_latest_seniority": PULSE_VS_LATEST_SENIORITY_SQL,
 }
+
+# --- single building blocks ------------------------------------------------
+
+PARQUET_SCAN_SQL = "SELECT * FROM wave_2024"
+UNION_EDITIONS_SQL = HARMONIZE_EDITIONS_SQL
+PARTITIONED_SINK_SQL = CATALOG_TABLE_SQL
+PARTITIONED_SCAN_SQL = with_unified(f"SELECT * FROM unified WHERE {LATEST}")
+FILTER_EDITION_SQL = PARTITIONED_SCAN_SQL
+FILTER_ANSWERED_SQL = with_unified("SELECT * FROM unified WHERE job_role IS NOT NULL")
+FILTER_NON_BLANK_SQL = with_unified(f"SELECT * FROM unified WHERE {filled('job_role')}")
+FILTER_CATEGORIES_SQL = with_unified(f"SELECT * FROM unified WHERE {TWO_GENDERS}")
+FILTER_MARKERS_SQL = with_unified(f"SELECT * FROM unified WHERE {HIGH_PAY}")
+FILTER_MIN_SUPPORT_SQL = with_unified(
+    f"""
+SELECT job_role, count(*) AS n, count(*) FILTER (WHERE {HIGH_PAY}) AS hits
+FROM unified WHERE job_role IS NOT NULL GROUP BY job_role
+HAVING count(*) >= 10 AND count(*) FILTER (WHERE {HIGH_PAY}) > 0
+"""
+)
+CLASSIFY_ANSWER_SQL = with_unified(
+    f"SELECT edition, respondent_id, genai_usage, {GENAI_STATUS} AS status FROM unified WHERE genai_usage IS NOT NULL"
+)
+EXPLODE_CHOICES_SQL = with_unified(
+    f"SELECT edition, respondent_id, unnest({pieces('clouds')}) AS piece FROM unified WHERE clouds IS NOT NULL"
+)
+COUNT_BY_SQL = with_unified("SELECT job_role AS label, count(*) AS n FROM unified GROUP BY job_role")
+COUNT_BY_PAIR_SQL = with_unified("SELECT edition AS grp, seniority AS category, count(*) AS n FROM unified GROUP BY ALL")
+CONDITIONAL_COUNT_SQL = with_unified(
+    f"""
+SELECT edition, job_role, count(*) AS n, count(*) FILTER (WHERE {HIGH_PAY}) AS hits
+FROM unified WHERE job_role IS NOT NULL GROUP BY edition, job_role
+"""
+)
+INCIDENCE_RATE_SQL = with_unified(
+    f"""
+SELECT edition, seniority, count(*) AS n, count(*) FILTER (WHERE {HIGH_PAY}) AS hits,
+       100.0::DOUBLE * count(*) FILTER (WHERE {HIGH_PAY}) / count(*) AS pct
+FROM unified WHERE seniority IS NOT NULL GROUP BY edition, seniority
+HAVING count(*) >= 10 AND count(*) FILTER (WHERE {HIGH_PAY}) >= 1
+"""
+)
+SHARE_WITHIN_SQL = with_unified(dense_share("edition", "education", filled("education")))
+SELECT_CATEGORIES_SQL = with_unified(
+    dense_share("region", "seniority", f"{filled('region')} AND {filled('seniority')}").replace(
+        "SELECT g.grp, c.category,", ", dense AS (SELECT g.grp, c.category,", 1
+    )
+    + """)
+SELECT grp, category, n, pct,
+       CAST(CASE category WHEN 'Júnior' THEN 1 WHEN 'Pleno' THEN 2 WHEN 'Sênior' THEN 3
+            WHEN 'Especialista/Staff+' THEN 4 END AS INTEGER) AS position
+FROM dense WHERE category IN ('Júnior', 'Pleno', 'Sênior', 'Especialista/Staff+')
+"""
+)
+TOP_K_SQL = with_unified(
+    """
+, counts AS (SELECT state AS label, count(*) AS n FROM unified WHERE state IS NOT NULL GROUP BY state)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, label) AS INTEGER) AS rank, label, n
+FROM counts ORDER BY n DESC, label LIMIT 10
+"""
+)
+RANK_HIGHLIGHT_SQL = with_unified(ranking("education", "unified", f"{LATEST} AND {filled('education')}", 3))
+FORMAT_PERCENT_SQL = with_unified(
+    dense_share("edition", "region", filled("region")).replace(
+        "SELECT g.grp, c.category,", ", dense AS (SELECT g.grp, c.category,", 1
+    )
+    + """)
+SELECT grp, category, n, pct, replace(printf('%.1f', pct), '.', ',') || '%' AS label FROM dense
+"""
+)
+FORMAT_COUNT_SQL = with_unified(
+    "SELECT edition, count(*) AS n, replace(format('{:,}', count(*)), ',', '.') AS label FROM unified GROUP BY edition"
+)
+SHARE_LABELS_SQL = with_unified(
+    dense_share("edition", "seniority", filled("seniority")).replace(
+        "SELECT g.grp, c.category,", ", dense AS (SELECT g.grp, c.category,", 1
+    )
+    + """)
+SELECT grp, category, n, pct, CASE WHEN pct >= 6 THEN printf('%.0f', pct) || '%' ELSE '' END AS label FROM dense
+"""
+)
+
+ORACLES.update(
+    {
+        "parquet_scan": PARQUET_SCAN_SQL,
+        "union_editions": UNION_EDITIONS_SQL,
+        "partitioned_sink": PARTITIONED_SINK_SQL,
+        "partitioned_scan": PARTITIONED_SCAN_SQL,
+        "filter_edition": FILTER_EDITION_SQL,
+        "filter_answered": FILTER_ANSWERED_SQL,
+        "filter_non_blank": FILTER_NON_BLANK_SQL,
+        "filter_categories": FILTER_CATEGORIES_SQL,
+        "filter_markers": FILTER_MARKERS_SQL,
+        "filter_min_support": FILTER_MIN_SUPPORT_SQL,
+        "classify_answer": CLASSIFY_ANSWER_SQL,
+        "explode_choices": EXPLODE_CHOICES_SQL,
+        "count_by": COUNT_BY_SQL,
+        "count_by_pair": COUNT_BY_PAIR_SQL,
+        "conditional_count": CONDITIONAL_COUNT_SQL,
+        "incidence_rate": INCIDENCE_RATE_SQL,
+        "share_within": SHARE_WITHIN_SQL,
+        "select_categories": SELECT_CATEGORIES_SQL,
+        "top_k": TOP_K_SQL,
+        "rank_highlight": RANK_HIGHLIGHT_SQL,
+        "format_percent": FORMAT_PERCENT_SQL,
+        "format_count": FORMAT_COUNT_SQL,
+        "share_labels": SHARE_LABELS_SQL,
+    }
+)

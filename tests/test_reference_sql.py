@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from surveylake.plans import jobs
+from surveylake.plans import building_blocks, jobs
 from surveylake.plans.reference_sql import ORACLES
 from tests.compare import diff, duckdb_connection, duckdb_rows, spark_rows
 
@@ -18,7 +18,8 @@ def source(request, data_root):
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_query_matches_reference_sql(spark, source, name):
     root, con = source
-    df = getattr(jobs, name)(spark, root)
+    job = getattr(building_blocks, f"{name}_job", None) or getattr(jobs, name)
+    df = job(spark, root)
     got = spark_rows(df)
     columns, expected = duckdb_rows(con, ORACLES[name])
     assert list(df.columns) == columns
