@@ -746,3 +746,41 @@ ORACLES.update(
         "share_labels": SHARE_LABELS_SQL,
     }
 )
+
+# --- deduplicated and pulse-extended unified rows --------------------------
+
+_TIMED_EXPORTS = "\nUNION ALL\n".join(
+    f"""SELECT *, {_submission_time(ts)} AS submitted_at FROM (
+  SELECT * FROM ({UNIFIED_ROWS_SQL}) WHERE edition = '{e}') u
+  POSITIONAL JOIN (SELECT {ts} FROM {t}) w"""
+    for e, t, _, ts, _ in _EXPORTS
+)
+
+_TEXT_ORDER = ", ".join(
+    f"CAST({c} AS VARCHAR) DESC NULLS LAST"
+    for c in (
+        "respondent_id", "age", "gender", "ethnicity", "state", "region", "education", "job_role", "seniority",
+        "salary_band", "work_model", "genai_usage", "languages", "clouds", "edition",
+    )
+)
+
+DEDUPE_RESPONDENTS_SQL = f"""
+WITH timed AS ({_TIMED_EXPORTS})
+SELECT respondent_id, age, gender, ethnicity, state, region, education, job_role, seniority, salary_band,
+       work_model, genai_usage, languages, clouds, edition
+FROM timed WHERE respondent_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY edition, respondent_id ORDER BY submitted_at DESC NULLS LAST, {_TEXT_ORDER}) = 1
+"""
+
+APPEND_PULSE_TO_UNIFIED_SQL = PULSE_WIDE_RESPONSES_SQL.replace(
+    "SELECT s.respondent_token, s.started_at, s.submitted,", ", wide AS (SELECT s.respondent_token, s.started_at, s.submitted,", 1
+) + """)
+SELECT respondent_token AS respondent_id,
+       CASE WHEN regexp_full_match(q1a, '[0-9]{1,3}') THEN CAST(q1a AS INTEGER) END AS age,
+       q1b AS gender, CAST(NULL AS VARCHAR) AS ethnicity, q1i AS state, CAST(NULL AS VARCHAR) AS region,
+       CAST(NULL AS VARCHAR) AS education, q2f AS job_role, q2g AS seniority, q2h AS salary_band,
+       q2q AS work_model, q4j AS genai_usage, q4c AS languages, q4e AS clouds, 'pulse_2026' AS edition
+FROM wide WHERE submitted
+"""
+
+ORACLES.update({"dedupe_respondents": DEDUPE_RESPONDENTS_SQL, "append_pulse_to_unified": APPEND_PULSE_TO_UNIFIED_SQL})
