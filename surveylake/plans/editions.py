@@ -31,7 +31,7 @@ from surveylake.operators.schema import (
     union_editions,
 )
 from surveylake.sources.parquet import parquet_scan, parquet_sink, partitioned_scan, partitioned_sink
-from surveylake.sources.tables import Edition, read_column_map, read_manifest, read_table, targets_for
+from surveylake.sources.tables import PARQUET, Edition, read_column_map, read_export, read_manifest, targets_for
 
 CLEANED_COLUMNS_SCHEMA = T.StructType(
     [
@@ -71,11 +71,14 @@ def cleaned_sources(
     source_root: str,
     editions: Sequence[Edition] | None = None,
     ingested_at: _dt.datetime | None = None,
+    source_format: str = PARQUET,
 ) -> dict[str, DataFrame]:
     """Cleaned DataFrame per edition, computed lazily from the exports."""
     editions = read_manifest(spark, source_root) if editions is None else editions
     return {
-        e.edition: clean_edition(read_table(spark, source_root, e.source_table), e.edition, e.header_style, ingested_at)
+        e.edition: clean_edition(
+            read_export(spark, source_root, e.source_table, source_format), e.edition, e.header_style, ingested_at
+        )
         for e in editions
     }
 
@@ -86,13 +89,15 @@ def ingest_editions(
     cleaned_root: str,
     only: Sequence[str] | None = None,
     ingested_at: _dt.datetime | None = None,
+    source_format: str = PARQUET,
 ) -> DataFrame:
     """Write one cleaned Parquet table per edition to ``<cleaned_root>/<edition>``.
 
     Each table is replaced as a whole. Returns one row per column of each
     written table: edition, position, raw header (null for an appended stamp),
     cleaned name, Spark type name and the row count of the written table.
-    ``only`` restricts the run to some editions.
+    ``only`` restricts the run to some editions; ``source_format`` says how
+    the exports are stored ('parquet' or 'csv').
     """
     editions = read_manifest(spark, source_root)
     if only is not None:
@@ -102,7 +107,7 @@ def ingest_editions(
         editions = [e for e in editions if e.edition in set(only)]
 
     def land(e: Edition) -> list[tuple]:
-        raw = read_table(spark, source_root, e.source_table)
+        raw = read_export(spark, source_root, e.source_table, source_format)
         raw_headers = list(raw.columns)
         path = f"{cleaned_root}/{e.edition}"
         parquet_sink(clean_edition(raw, e.edition, e.header_style, ingested_at), path)

@@ -31,6 +31,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# Formats an edition export may be stored in.
+PARQUET, CSV = "parquet", "csv"
+
+
+def read_export(spark: SparkSession, root: str, name: str, source_format: str = PARQUET) -> DataFrame:
+    """An edition export: ``<root>/<name>.parquet``, or for CSV the file or
+    folder of files ``<root>/<name>`` read as the survey tool writes them."""
+    if source_format == PARQUET:
+        return read_table(spark, root, name)
+    if source_format == CSV:
+        from surveylake.sources.csv import csv_scan
+
+        return csv_scan(spark, root.rstrip("/") + "/" + name)
+    raise ValueError(f"unknown export format {source_format!r}; expected 'parquet' or 'csv'")
+
+
 @dataclass(frozen=True)
 class Edition:
     """One survey edition: its label, where its export lives and how its header is written."""

@@ -139,3 +139,23 @@ def test_csv_round_trip(spark, scratch):
     back = csv_scan(spark, path)
     assert sorted(tuple(r) for r in back.collect()) == [(1, 'l1\nl2 "hi"', " ", None), (2, "plain", "x", "y")]
     assert dict(back.dtypes)["id"] == "int"
+
+
+def test_landing_from_csv_exports(spark, sf_small, scratch):
+    from surveylake.sources.parquet import parquet_sink
+    from surveylake.sources.tables import CSV, read_manifest, table_path
+
+    root = f"{scratch}/csv_sources"
+    for e in read_manifest(spark, sf_small):
+        csv_sink(read_table(spark, sf_small, e.source_table), f"{root}/{e.source_table}")
+    for name in ("edition_manifest", "column_map"):
+        parquet_sink(read_table(spark, sf_small, name), table_path(root, name))
+    meta = ED.ingest_editions(spark, root, f"{scratch}/csv_cleaned", source_format=CSV)
+    assert {r.edition for r in meta.collect()} == {"2023", "2024", "2025_2026"}
+    landed = ED.harmonize_editions(spark, root, f"{scratch}/csv_cleaned", f"{scratch}/csv_unified")
+    direct = ED.unified_view(spark, sf_small)
+    # CSV has no empty-string value: an empty answer reads back as null.
+    def empty_as_null(df):
+        return df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                           for c, t in df.dtypes])
+    assert spark_rows(empty_as_null(landed)) == spark_rows(empty_as_null(direct))
