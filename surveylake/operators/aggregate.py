@@ -103,7 +103,7 @@ def share_within(
         .alias("_grid")
     )
     cells = counts.alias("_cells")
-    zero = F.lit(0) if weight is None else F.lit(0.0)
+    zero = F.lit(0).cast(counts.schema["n"].dataType)
     on = F.col(f"_grid.{g}").eqNullSafe(F.col(f"_cells.{g}")) & F.col(f"_grid.{k}").eqNullSafe(F.col(f"_cells.{k}"))
     n = F.coalesce(F.col("_cells.n"), zero)
     return grid.join(cells, on=on, how="left").select(

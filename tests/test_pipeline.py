@@ -159,3 +159,12 @@ def test_landing_from_csv_exports(spark, sf_small, scratch):
         return df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
                            for c, t in df.dtypes])
     assert spark_rows(empty_as_null(landed)) == spark_rows(empty_as_null(direct))
+
+
+def test_shared_report_counts_equal_separate_analyses(spark, odd_dir, scratch):
+    from surveylake.operators.schema import union_editions
+
+    unified = ED.unified_view(spark, odd_dir)
+    published = spark_rows(R.publish_report(spark, unified, f"{scratch}/shared_report"))
+    separate = spark_rows(union_editions(R.report_results(unified).values()))
+    assert published == separate
