@@ -19,6 +19,7 @@ from surveylake.plans import estimates as E
 from surveylake.plans import quality as Q
 from surveylake.plans import report as R
 from surveylake.plans import editions as ED
+from surveylake.plans import extended as X
 from surveylake.plans import models as M
 from surveylake.plans import pulse as P
 from surveylake.streaming import answer_log as AL
@@ -543,3 +544,21 @@ def predict_seniority(spark: SparkSession, source_root: str) -> DataFrame:
 def respondent_segments(spark: SparkSession, source_root: str) -> DataFrame:
     """Profile segments of respondents and what characterises each."""
     return M.respondent_segments(_unified(spark, source_root))
+
+
+# --- answers outside the unified schema ------------------------------------
+
+
+def experience_by_seniority(spark: SparkSession, source_root: str) -> DataFrame:
+    """Experience-band mix within each edition and seniority level."""
+    return X.experience_by_seniority(spark, source_root)
+
+
+def disability_share_by_edition(spark: SparkSession, source_root: str) -> DataFrame:
+    """Share of each disability answer within each edition."""
+    return X.disability_share_by_edition(spark, source_root)
+
+
+def ideal_vs_current_work_model(spark: SparkSession, source_root: str) -> DataFrame:
+    """Preferred work model within each current work model, latest edition."""
+    return X.ideal_vs_current_work_model(spark, source_root)

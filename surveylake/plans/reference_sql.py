@@ -784,3 +784,43 @@ FROM wide WHERE submitted
 """
 
 ORACLES.update({"dedupe_respondents": DEDUPE_RESPONDENTS_SQL, "append_pulse_to_unified": APPEND_PULSE_TO_UNIFIED_SQL})
+
+# --- answers outside the unified schema ------------------------------------
+
+EXPERIENCE_BY_SENIORITY_SQL = """
+WITH answers AS (
+  SELECT '2023' AS edition, nivel AS seniority, tempo_de_experiencia AS answer FROM wave_2023
+  UNION ALL SELECT '2024', p2_g_nivel, p2_i_tempo_de_experiencia_na_area_de_dados FROM wave_2024
+  UNION ALL SELECT '2025_2026', p2_g_nivel, p2_i_tempo_de_experiencia_na_area_de_dados FROM wave_2025_2026)
+""" + dense_share(
+    "edition || chr(0) || seniority", "answer", f"{filled('seniority')} AND {filled('answer')}", source="answers"
+).replace(
+    "SELECT g.grp, c.category,", ", dense AS (SELECT g.grp, c.category,", 1
+) + """)
+SELECT split_part(grp, chr(0), 1) AS edition, split_part(grp, chr(0), 2) AS seniority, category AS experience, n, pct
+FROM dense
+"""
+
+DISABILITY_SHARE_BY_EDITION_SQL = """
+WITH answers AS (
+  SELECT '2023' AS edition, pcd AS answer FROM wave_2023
+  UNION ALL SELECT '2024', p1_d_pcd FROM wave_2024
+  UNION ALL SELECT '2025_2026', p1_d_pcd FROM wave_2025_2026)
+""" + dense_share("edition", "answer", filled("answer"), source="answers")
+
+IDEAL_VS_CURRENT_WORK_MODEL_SQL = """
+WITH answers AS (
+  SELECT p2_q_modelo_de_trabalho_atual AS work_model, p2_r_modelo_de_trabalho_ideal AS answer FROM wave_2025_2026)
+""" + dense_share("work_model", "answer", f"{filled('work_model')} AND {filled('answer')}", source="answers").replace(
+    "SELECT g.grp, c.category,", ", dense AS (SELECT g.grp, c.category,", 1
+) + """)
+SELECT grp AS current, category AS ideal, n, pct FROM dense
+"""
+
+ORACLES.update(
+    {
+        "experience_by_seniority": EXPERIENCE_BY_SENIORITY_SQL,
+        "disability_share_by_edition": DISABILITY_SHARE_BY_EDITION_SQL,
+        "ideal_vs_current_work_model": IDEAL_VS_CURRENT_WORK_MODEL_SQL,
+    }
+)
