@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from surveylake.functions.text import is_filled
 from surveylake.operators.choices import explode_choices
 from surveylake.operators.join import broadcast_if_small
-from surveylake.plans.analyses import GENDERS, latest
+from surveylake.plans.analyses import GENDERS
 from surveylake.plans.quality import MAX_PLAUSIBLE_AGE, MIN_PLAUSIBLE_AGE
 
 # Quantile summaries keep a rank error of 1/QUANTILE_ACCURACY of the count.

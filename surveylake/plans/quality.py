@@ -36,11 +36,6 @@ def raw_editions(spark: SparkSession, source_root: str) -> list[tuple[Edition, D
     return [(e, read_table(spark, source_root, e.source_table)) for e in read_manifest(spark, source_root)]
 
 
-def first_column_text(df: DataFrame) -> F.Column:
-    """The first column (the respondent id) as text: decimal for numbers."""
-    return col_ref(df.columns[0]).cast("string")
-
-
 def find_column(columns: Sequence[str], suffixes: Sequence[str]) -> str | None:
     """The first column whose name ends with one of ``suffixes``."""
     for c in columns:

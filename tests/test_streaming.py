@@ -6,7 +6,6 @@ All events below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
