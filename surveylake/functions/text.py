@@ -23,8 +23,9 @@ GENAI_NON_USER = "Não usa"
 GENAI_USER = "Usa IA"
 
 # A multi-select answer is split at each comma together with the ASCII
-# whitespace (tab, line feed, form feed, carriage return, space) after it.
-CHOICE_DELIMITER = ",[\t\n\f\r ]*"
+# whitespace (tab, line feed, vertical tab, form feed, carriage return,
+# space) after it.
+CHOICE_DELIMITER = ",[\t\n\x0B\f\r ]*"
 
 _SPACE = " "
 

@@ -43,7 +43,7 @@ def filled(c: str) -> str:
 
 
 def pieces(c: str) -> str:
-    return f"list_transform(string_split_regex({c}, ',[\\t\\n\\f\\r ]*'), lambda x: trim(x, ' '))"
+    return f"list_transform(string_split_regex({c}, ',[\\t\\n\\x0B\\f\\r ]*'), lambda x: trim(x, ' '))"
 
 
 def with_unified(body: str) -> str:

@@ -289,7 +289,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, lookup: DataFrame, path:
     stored = _read_if_exists(spark, path)
     if stored is None:
         # Nothing stored yet: the batch's winners are the table.
-        incoming.write.mode("overwrite").options(**writer_options).partitionBy("bucket").parquet(path)
+        incoming.hint("rebalance", "bucket").write.mode("overwrite").options(**writer_options).partitionBy(
+            "bucket"
+        ).parquet(path)
         return
     incoming = incoming.persist()
     try:
@@ -301,7 +303,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, lookup: DataFrame, path:
         ).checkpoint(eager=True)
     finally:
         incoming.unpersist()
-    merged.write.mode("overwrite").options(**writer_options).partitionBy("bucket").parquet(path)
+    merged.hint("rebalance", "bucket").write.mode("overwrite").options(**writer_options).partitionBy("bucket").parquet(
+        path
+    )
 
 
 def start_current_answers(

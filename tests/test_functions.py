@@ -59,3 +59,29 @@ def test_percent_labels_round_like_python(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.out for r in df.select(format_percent(F.col("v"), 1).alias("out")).collect()]
     assert got == [f"{v:.1f}".replace(".", ",") + "%" for v in values]
+
+
+def test_submission_time_layouts(spark):
+    import datetime as dt
+
+    from surveylake.functions.time import parse_submission_time
+
+    values = ["2025-11-30 08:08:37", "30/11/2025 08:08", "31/02/2025 08:08", "2025-11-30 24:00:00",
+              "2025-11-30 08:08:60", " 2025-11-30 08:08:37", "2025-11-30T08:08:37", "", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r.t for r in df.select(parse_submission_time(F.col("v")).alias("t")).collect()]
+    assert got == [dt.datetime(2025, 11, 30, 8, 8, 37), dt.datetime(2025, 11, 30, 8, 8)] + [None] * 7
+
+
+def test_submission_day_ignores_session_time_zone(spark, sf_small):
+    from surveylake.plans import quality as Q
+    from tests.compare import spark_rows
+
+    base = spark_rows(Q.daily_submissions(spark, sf_small))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        shifted = spark_rows(Q.daily_submissions(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert shifted == base
