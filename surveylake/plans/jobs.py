@@ -522,6 +522,11 @@ def pulse_arrival_lag_quantiles(spark: SparkSession, source_root: str) -> DataFr
     return P.arrival_lag_quantiles(_events(spark, source_root))
 
 
+def pulse_answer_latency(spark: SparkSession, source_root: str) -> DataFrame:
+    """Time respondents spend on each question (seconds since their previous event)."""
+    return P.answer_latency(_valid(spark, source_root))
+
+
 def pulse_vs_latest_seniority(spark: SparkSession, source_root: str) -> DataFrame:
     """Seniority shares of the pulse next to the latest survey edition."""
     valid = _valid(spark, source_root)

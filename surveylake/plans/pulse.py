@@ -310,3 +310,32 @@ def pulse_vs_latest_seniority(valid: DataFrame, current: DataFrame, unified: Dat
     return both.select(
         "level", pulse_pct.alias("pulse_pct"), latest_pct.alias("latest_pct"), (pulse_pct - latest_pct).alias("delta_pp")
     )
+
+
+def answer_latency(valid: DataFrame, slice_seconds: int = SESSION_SLICE_SECONDS, accuracy: int = 10_000) -> DataFrame:
+    """Per question: answers that follow an earlier event of the same
+    respondent, and the approximate median and 90th percentile of the seconds
+    since that previous event (time spent on the question).
+
+    The previous event is found within fixed time slices per respondent, and
+    for the first event of a slice from the last event of the respondent's
+    latest earlier slice (one row per respondent and slice), so no task ever
+    orders all events of one respondent.
+    """
+    ev = valid.withColumn("_slice", F.floor(F.unix_seconds(F.col("answered_at")) / F.lit(int(slice_seconds))))
+    in_slice = Window.partitionBy("respondent_token", "_slice").orderBy("answered_at", "event_id")
+    ev = ev.withColumn("_prev", F.lag("answered_at").over(in_slice))
+    last_per_slice = ev.groupBy("respondent_token", "_slice").agg(F.max("answered_at").alias("_last"))
+    by_slice = Window.partitionBy("respondent_token").orderBy("_slice")
+    carried = last_per_slice.select(
+        "respondent_token", "_slice", F.lag("_last").over(by_slice).alias("_carried")
+    )
+    answers = ev.where(F.col("action") == ANSWER).join(carried, ["respondent_token", "_slice"], "left")
+    previous = F.coalesce(F.col("_prev"), F.col("_carried"))
+    latency = answers.where(previous.isNotNull()).select(
+        "question_code", seconds_between(F.col("answered_at"), previous).alias("_seconds")
+    )
+    q = F.percentile_approx("_seconds", [0.5, 0.9], accuracy)
+    return latency.groupBy("question_code").agg(F.count(F.lit(1)).alias("answers"), q.alias("_q")).select(
+        "question_code", "answers", F.col("_q")[0].alias("median_seconds"), F.col("_q")[1].alias("p90_seconds")
+    )

@@ -71,3 +71,46 @@ def test_sessions_match_brute_force(spark, raw, slice_seconds):
     events = [(tok, T0 + dt.timedelta(seconds=sec), action) for tok, sec, action in raw]
     got = sorted(tuple(r) for r in P.sessions(_frame(spark, events), slice_seconds=slice_seconds).collect())
     assert got == _brute_sessions(events, 1800)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["a", "b"]),
+            st.integers(min_value=0, max_value=3 * 3600),
+            st.sampled_from(["start", "answer", "answer"]),
+            st.sampled_from(["1.a", "1.b"]),
+        ),
+        min_size=1,
+        max_size=40,
+        unique_by=lambda t: (t[0], t[1]),
+    ),
+    st.sampled_from([600, 3600]),
+)
+def test_answer_latency_matches_brute_force(spark, raw, slice_seconds):
+    # Made-up log rows with distinct times per respondent.
+    rows = [
+        (i, tok, action, code if action == "answer" else None, 1, "x", T0 + dt.timedelta(seconds=sec),
+         T0 + dt.timedelta(seconds=sec), ("web", "1"))
+        for i, (tok, sec, action, code) in enumerate(raw)
+    ]
+    df = spark.createDataFrame(rows, ANSWER_EVENT_SCHEMA)
+    got = {r.question_code: (r.answers, r.median_seconds) for r in P.answer_latency(df, slice_seconds=slice_seconds).collect()}
+    gaps = {}
+    by_token = {}
+    for r in rows:
+        by_token.setdefault(r[1], []).append((r[6], r[2], r[3]))
+    for items in by_token.values():
+        items.sort()
+        for (t_prev, _, _), (t, action, code) in zip(items, items[1:]):
+            if action == "answer":
+                gaps.setdefault(code, []).append((t - t_prev).total_seconds())
+    assert set(got) == set(gaps)
+    for code, values in gaps.items():
+        values.sort()
+        assert got[code][0] == len(values)
+        median = got[code][1]
+        below = sum(v < median for v in values)
+        at_most = sum(v <= median for v in values)
+        assert median in values and below <= 0.5 * len(values) <= at_most + 1
