@@ -23,7 +23,7 @@ READ_ONLY_JOBS = [
     "pulse_wide_responses", "pulse_completion_funnel", "pulse_dropoff", "pulse_hourly_activity",
     "pulse_sessions", "pulse_time_to_complete", "pulse_late_events", "pulse_answer_counts",
     "pulse_answer_revisions", "pulse_top_languages", "pulse_device_mix", "pulse_hourly_active_approx",
-    "pulse_arrival_lag_quantiles", "pulse_vs_latest_seniority", "experience_by_seniority",
+    "pulse_arrival_lag_quantiles", "pulse_vs_latest_seniority", "pulse_answer_latency", "experience_by_seniority",
     "disability_share_by_edition", "ideal_vs_current_work_model",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
