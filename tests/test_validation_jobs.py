@@ -14,6 +14,11 @@ from surveylake.plans import quality as Q
 EDITIONS = {"2023": ("wave_2023", "tuple"), "2024": ("wave_2024", "plain"), "2025_2026": ("wave_2025_2026", "plain")}
 
 
+@pytest.fixture(params=["sf0.001", "odd"])
+def source(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 def _cleaned_frame(root, edition):
     table, style = EDITIONS[edition]
     df = pq.read_table(f"{root}/{table}.parquet").to_pandas()
@@ -22,7 +27,8 @@ def _cleaned_frame(root, edition):
     return df
 
 
-def test_ingest_metadata_matches_the_exports(spark, sf_small):
+def test_ingest_metadata_matches_the_exports(spark, source):
+    sf_small = source
     got = {(r.edition, r.position): (r.raw_header, r.column_name, r.data_type, r.row_count)
            for r in jobs.ingest_editions(spark, sf_small).collect()}
     for edition, (table, style) in EDITIONS.items():
@@ -36,7 +42,8 @@ def test_ingest_metadata_matches_the_exports(spark, sf_small):
         assert got[(edition, len(names) + 2)] == (None, "data_ingestao_silver", "timestamp", rows)
 
 
-def test_mapping_coverage_brute_force(spark, sf_small):
+def test_mapping_coverage_brute_force(spark, source):
+    sf_small = source
     cmap = pq.read_table(f"{sf_small}/column_map.parquet").to_pandas()
     got = {(r.edition, r.target_column): (r.source_column, r.present, r.filled)
            for r in jobs.mapping_coverage(spark, sf_small).collect()}
@@ -75,7 +82,8 @@ def _python_type(values):
     return "string"
 
 
-def test_coerce_numeric_brute_force(spark, sf_small):
+def test_coerce_numeric_brute_force(spark, source):
+    sf_small = source
     got = {(r.edition, r.column_name): r.coerced_type for r in jobs.coerce_numeric(spark, sf_small).collect()}
     for edition, (table, style) in EDITIONS.items():
         t = pq.read_table(f"{sf_small}/{table}.parquet")
