@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +14,14 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
     """``lookup`` marked for broadcast when it has at most ``max_rows`` rows.
 
     The size is measured (one job that stops after ``max_rows + 1`` rows), not
-    assumed: a lookup that grows with the data beyond the bound is joined with
+    assumed. A lookup within the bound is kept (memory, spilling to disk) so
+    the join reuses what the check computed instead of deriving the lookup a
+    second time; one that grows with the data beyond the bound is joined with
     an ordinary shuffle join instead, where adaptive execution can still split
     skewed keys.
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
+    kept = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
     return lookup
