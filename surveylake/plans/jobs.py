@@ -28,7 +28,7 @@ from surveylake.session import job_root
 from surveylake.sources.catalog import catalog_table as register_table
 from surveylake.sources.catalog import sql_view as register_view
 from surveylake.sources.parquet import parquet_scan, parquet_sink, partitioned_scan, partitioned_sink
-from surveylake.sources.tables import MAX_CONFIG_ROWS, read_manifest, read_table
+from surveylake.sources.tables import MAX_CONFIG_ROWS, QUESTIONS_SCHEMA, read_manifest, read_table
 
 # Name under which the unified table is registered in the catalog and as a view.
 UNIFIED_TABLE_NAME = "unified_survey"
@@ -381,11 +381,11 @@ QUESTIONS_TABLE = "questions"
 
 
 def _events(spark: SparkSession, source_root: str) -> DataFrame:
-    return read_table(spark, source_root, ANSWER_LOG_TABLE)
+    return read_table(spark, source_root, ANSWER_LOG_TABLE, AL.ANSWER_EVENT_SCHEMA)
 
 
 def _questions(spark: SparkSession, source_root: str) -> DataFrame:
-    return read_table(spark, source_root, QUESTIONS_TABLE)
+    return read_table(spark, source_root, QUESTIONS_TABLE, QUESTIONS_SCHEMA)
 
 
 def _valid(spark: SparkSession, source_root: str) -> DataFrame:

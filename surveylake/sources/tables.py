@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from surveylake.operators.schema import UNIFIED_COLUMNS, Target
 
@@ -26,9 +27,19 @@ def table_path(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name + ".parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A Parquet table of the source folder, with its stored schema."""
-    return spark.read.parquet(table_path(root, name))
+# Declared schemas of the configuration tables and the answer log: reading
+# with them skips the footer-reading job that schema inference would run.
+MANIFEST_SCHEMA = "edition string, source_table string, header_style string, field_opened date, field_closed date"
+COLUMN_MAP_SCHEMA = (
+    "edition string, source_column string, target_column string, target_position int, target_type string"
+)
+QUESTIONS_SCHEMA = "question_code string, label string, kind string, options array<string>, position int"
+
+
+def read_table(spark: SparkSession, root: str, name: str, schema: str | T.StructType | None = None) -> DataFrame:
+    """A Parquet table of the source folder, with its stored schema or ``schema`` when given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, name))
 
 
 # Formats an edition export may be stored in.
@@ -67,7 +78,7 @@ def _small_collect(df: DataFrame, what: str) -> list:
 
 def read_manifest(spark: SparkSession, root: str, name: str = "edition_manifest") -> list[Edition]:
     """The editions listed in the manifest, ordered by label."""
-    df = read_table(spark, root, name).select(
+    df = read_table(spark, root, name, MANIFEST_SCHEMA).select(
         "edition", "source_table", "header_style", "field_opened", "field_closed"
     )
     rows = _small_collect(df, name)
@@ -88,7 +99,7 @@ def read_column_map(
     A target without a map row for an edition gets ``source=None``. When several
     rows name the same target for one edition, the first in source order wins.
     """
-    df = read_table(spark, root, name).select("edition", "source_column", "target_column", "target_type")
+    df = read_table(spark, root, name, COLUMN_MAP_SCHEMA).select("edition", "source_column", "target_column", "target_type")
     rows = _small_collect(df, name)
     by_edition: dict[str, dict[str, tuple[str, str]]] = {}
     for r in rows:
