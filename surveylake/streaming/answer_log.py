@@ -177,10 +177,13 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
     )
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+def _read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    With ``schema`` no file footer is read to infer it."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
@@ -210,9 +213,9 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, columns: Sequen
     and adaptive execution splits a date that holds a large share of the
     batch instead of writing it from one task.
     """
-    landed = _read_if_exists(spark, path)
+    key_schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField(RECEIVED_DATE, T.DateType())])
+    landed = _read_if_exists(spark, path, key_schema)
     if landed is not None:
-        landed = landed.select("event_id", RECEIVED_DATE)
         dates = _partition_values(rows, RECEIVED_DATE, MAX_PRUNED_DATES)
         if dates is not None:
             landed = landed.where(F.col(RECEIVED_DATE).isin(dates))
