@@ -168,3 +168,37 @@ def test_shared_report_counts_equal_separate_analyses(spark, odd_dir, scratch):
     published = spark_rows(R.publish_report(spark, unified, f"{scratch}/shared_report"))
     separate = spark_rows(union_editions(R.report_results(unified).values()))
     assert published == separate
+
+
+def test_csv_reader_header_and_value_rules(spark, scratch):
+    import os as _os
+
+    # Made-up export: case-colliding, blank and dotted headers, a multi-line
+    # quoted field with doubled quotes, empty fields, a short row, leading zeros.
+    text = 'Q,q,,x.y,z,zip\n1,2,3,"l1\nl2 ""hi""","",007\n4,5,6, ,,010\n7,8\n'
+    folder = f"{scratch}/csv_rules"
+    _os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/export.csv", "w", encoding="utf-8") as fh:
+        fh.write(text)
+    df = csv_scan(spark, folder)
+    assert df.dtypes == [("Q0", "int"), ("q1", "int"), ("_c2", "int"), ("x.y", "string"), ("z", "string"), ("zip", "int")]
+    assert [tuple(r) for r in df.collect()] == [
+        (1, 2, 3, 'l1\nl2 "hi"', None, 7),
+        (4, 5, 6, " ", None, 10),
+        (7, 8, None, None, None, None),
+    ]
+    from surveylake.operators.headers import normalize_headers
+
+    assert normalize_headers(df).columns == ["q0", "q1", "c2", "x_y", "z", "zip"]
+
+
+def test_ingestion_time_can_be_pinned(spark):
+    import datetime as dt
+
+    from surveylake.operators.schema import stamp_lineage
+
+    pinned = dt.datetime(2026, 1, 2, 3, 4, 5)
+    df = spark.createDataFrame([(1, "x")], "ano_pesquisa int, v string")
+    out = stamp_lineage(df, "2024", pinned)
+    assert out.columns == ["ano_pesquisa", "v", "data_ingestao_silver"]
+    assert out.collect()[0] == ("2024", "x", pinned)
