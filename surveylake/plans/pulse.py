@@ -120,7 +120,7 @@ def completion_funnel(valid: DataFrame, questions: DataFrame) -> DataFrame:
         "position",
         reached.alias("reached"),
         started.cast("bigint").alias("started"),
-        (F.lit(100.0) * reached / started).alias("pct"),
+        F.when(started > 0, F.lit(100.0) * reached / started).alias("pct"),
     )
 
 
