@@ -416,7 +416,7 @@ def ingest_answer_events(spark: SparkSession, source_root: str) -> DataFrame:
         file_glob=f"{ANSWER_LOG_TABLE}.parquet",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/valid").select(*AL.EVENT_COLUMNS)
+    return AL.read_landed(spark, f"{root}/valid")
 
 
 def quarantine_answer_events(spark: SparkSession, source_root: str) -> DataFrame:

@@ -331,10 +331,39 @@ def start_current_answers(
     return writer.start()
 
 
+CURRENT_ANSWER_SCHEMA = T.StructType(
+    [
+        T.StructField("respondent_token", T.StringType()),
+        T.StructField("question_code", T.StringType()),
+        T.StructField("revision", T.IntegerType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("event_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("answer", T.StringType()),
+        T.StructField("answered_at", T.TimestampType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
+
 def read_current_answers(spark: SparkSession, path: str) -> DataFrame:
-    """The current answers kept by ``start_current_answers`` (cleared keys left out)."""
-    return (
-        spark.read.parquet(path)
-        .where(F.col("action") == ANSWER)
-        .select("respondent_token", "question_code", "answer", "revision", "answered_at")
+    """The current answers kept by ``start_current_answers`` (cleared keys left
+    out); empty when the log has held no answer yet."""
+    stored = _read_if_exists(spark, path, CURRENT_ANSWER_SCHEMA)
+    if stored is None:
+        stored = spark.createDataFrame([], CURRENT_ANSWER_SCHEMA)
+    return stored.where(F.col("action") == ANSWER).select(
+        "respondent_token", "question_code", "answer", "revision", "answered_at"
     )
+
+
+LANDED_SCHEMA = T.StructType(ANSWER_EVENT_SCHEMA.fields + [T.StructField(RECEIVED_DATE, T.DateType())])
+
+
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """The valid events landed by ``start_ingest``, with their original columns;
+    empty when nothing has been landed yet."""
+    landed = _read_if_exists(spark, path, LANDED_SCHEMA)
+    if landed is None:
+        landed = spark.createDataFrame([], LANDED_SCHEMA)
+    return landed.select(*EVENT_COLUMNS)

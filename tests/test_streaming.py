@@ -105,3 +105,13 @@ def test_late_events_are_kept(spark, questions):
     df = spark.createDataFrame(FIRST + SECOND, AL.ANSWER_EVENT_SCHEMA)
     valid = AL.valid_events(df, AL.question_lookup(questions))
     assert valid.where(F.col("event_id") == 10).count() == 1
+
+
+def test_empty_log_lands_empty_tables(spark, questions, scratch):
+    root = f"{scratch}/empty_log"
+    _write(spark, [], f"{root}/log/part-0")
+    AL.start_ingest(spark, f"{root}/log", questions, f"{root}/valid", f"{root}/quarantine", f"{root}/cp1").awaitTermination()
+    AL.start_current_answers(spark, f"{root}/log", questions, f"{root}/current", f"{root}/cp2").awaitTermination()
+    assert AL.read_landed(spark, f"{root}/valid").count() == 0
+    assert AL.read_landed(spark, f"{root}/valid").columns == list(AL.EVENT_COLUMNS)
+    assert AL.read_current_answers(spark, f"{root}/current").count() == 0
