@@ -324,7 +324,7 @@ def multi_select_audit(unified: DataFrame, columns: Sequence[str] = MULTI_SELECT
             F.count(c).alias(f"a{i}"),
             F.count_if(F.exists(p, lambda x: x == F.lit(""))).alias(f"e{i}"),
             F.count_if(F.size(F.array_distinct(p)) < F.size(p)).alias(f"r{i}"),
-            F.avg(F.size(p)).alias(f"m{i}"),
+            F.avg(F.when(F.col(c).isNotNull(), F.size(p))).alias(f"m{i}"),
         ]
     cells = F.array(
         *[
