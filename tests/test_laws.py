@@ -56,3 +56,17 @@ def test_share_groups_total_100(spark, sf_small):
     for fn in (A.region_by_edition, A.cloud_by_role, A.genai_by_seniority, A.seniority_by_region):
         totals = fn(unified).groupBy("grp").agg(F.sum("pct").alias("t")).collect()
         assert all(abs(r.t - 100.0) < 1e-9 for r in totals)
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
+    from tests.compare import spark_rows
+
+    names = ("multi_select_audit", "null_profile", "language_reach", "harmonize_editions", "dedupe_respondents")
+    before = {n: spark_rows(getattr(jobs, n)(spark, odd_dir)) for n in names}
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        after = {n: spark_rows(getattr(jobs, n)(spark, odd_dir)) for n in names}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert after == before
