@@ -2,6 +2,7 @@
 
 from surveylake.functions.text import (
     col_ref,
+    strip_spaces,
     is_blank,
     is_filled,
     normal_form,
@@ -14,10 +15,11 @@ from surveylake.functions.text import (
     GENAI_NON_USE_MARKER,
 )
 from surveylake.functions.format import format_percent, format_count, share_label
-from surveylake.functions.time import parse_submission_time, hour_of
+from surveylake.functions.time import hour_of, parse_submission_time, seconds_between
 
 __all__ = [
     "col_ref",
+    "strip_spaces",
     "is_blank",
     "is_filled",
     "normal_form",
@@ -33,4 +35,5 @@ __all__ = [
     "share_label",
     "parse_submission_time",
     "hour_of",
+    "seconds_between",
 ]
