@@ -9,18 +9,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.llm.packing import pack, tokenized_pieces
 from surveylake.llm.quality_classifier import fit_quality, score_quality
+from surveylake.llm.quality_rules import apply_quality_rules, text_counts
+from surveylake.llm.secrets import KINDS, find_secrets, fit_detector
 from surveylake.llm.sharding import assign_shards, rendezvous_shard
+from surveylake.llm.url_filter import ALLOW, BLOCK, judge_urls
 from surveylake.sources.tables import read_table
 
 #: Tokens of a training sequence.
 SEQUENCE_TOKENS = 2048
 #: Shards of the training set, equal in weight.
 SHARDS = 16
+#: Texts with fewer words, or a larger percentage of words in repeated passages, are rejected whatever their source.
+MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
+#: What to do with pages below a domain and path.
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 #: A text is predicted good from this score on.
 GOOD_SCORE = 0.5
 
@@ -56,7 +63,7 @@ def shard_documents(spark: SparkSession, source_root: str) -> DataFrame:
     )
 
 
-def _held_out() -> F.Column:
+def _held_out() -> Column:
     """Rows that no quality model learns from, about a third of the keys."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
 
@@ -76,3 +83,42 @@ def score_documents(spark: SparkSession, source_root: str) -> DataFrame:
         "score",
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
     )
+
+
+def filter_documents(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every document's counts and whether the quality rules keep it."""
+    docs = read_table(spark, source_root, "documents").select("doc_id", "text", "lang", "source")
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    counted = text_counts(docs).drop("text").withColumn("base_failed", failed)
+    return apply_quality_rules(counted).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+    )
+
+
+def judge_pages(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every page's host and path, the URL rule that fits, and the verdict."""
+    return judge_urls(read_table(spark, source_root, "pages"), URL_RULES)
+
+
+def find_document_secrets(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every document's credentials: counts and digest of those that patterns find, and all spans."""
+    docs = read_table(spark, source_root, "documents").select("doc_id", "text")
+    found = find_secrets(docs, fit_detector(docs)).drop("text")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias("n_" + kind) for kind in KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(joined(of(*KINDS)).cast("binary"), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans")
+    )
