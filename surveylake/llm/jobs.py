@@ -17,6 +17,7 @@ from surveylake.llm.quality_classifier import fit_quality, score_quality
 from surveylake.llm.quality_rules import apply_quality_rules, text_counts
 from surveylake.llm.secrets import KINDS, find_secrets, fit_detector
 from surveylake.llm.sharding import assign_shards, rendezvous_shard
+from surveylake.llm.similarity_join import similar_documents
 from surveylake.llm.url_filter import ALLOW, BLOCK, judge_urls
 from surveylake.sources.tables import read_table
 
@@ -122,3 +123,8 @@ def find_document_secrets(spark: SparkSession, source_root: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(joined(of(*KINDS)).cast("binary"), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans")
     )
+
+
+def join_similar_documents(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every document's number of shingles and the group of similar documents it belongs to."""
+    return similar_documents(read_table(spark, source_root, "documents"))
