@@ -12,10 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveylake.llm.decontamination import find_leaks
 from surveylake.llm.packing import pack, tokenized_pieces
 from surveylake.llm.quality_classifier import fit_quality, score_quality
 from surveylake.llm.quality_rules import apply_quality_rules, text_counts
-from surveylake.llm.secrets import KINDS, find_secrets, fit_detector
+from surveylake.llm.credentials import KINDS, find_secrets, fit_detector
 from surveylake.llm.sharding import assign_shards, rendezvous_shard
 from surveylake.llm.similarity_join import similar_documents
 from surveylake.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -128,3 +129,8 @@ def find_document_secrets(spark: SparkSession, source_root: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, source_root: str) -> DataFrame:
     """Every document's number of shingles and the group of similar documents it belongs to."""
     return similar_documents(read_table(spark, source_root, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and the words that differ."""
+    return find_leaks(read_table(spark, source_root, "documents"), read_table(spark, source_root, "benchmark"))
