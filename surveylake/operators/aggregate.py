@@ -94,7 +94,10 @@ def share_within(
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
     counts = df.groupBy(_c(grp).alias(g), _c(category).alias(k)).agg(measure.alias("n"))
     # Wrapped in a struct so that a null category is kept by collect_set.
-    categories = counts.select(F.sort_array(F.collect_set(F.struct(F.col(k).alias("v")))).alias("c")).scalar()
+    # A count is never 0 here; asking for it keeps this aggregate equal to the
+    # one above, so that Spark computes both once.
+    occurring = counts.where("n > 0") if weight is None else counts
+    categories = occurring.select(F.sort_array(F.collect_set(F.struct(F.col(k).alias("v")))).alias("c")).scalar()
     grid = (
         counts.groupBy(g)
         .agg(F.sum("n").alias("_total"))

@@ -138,6 +138,8 @@ def raking_fitter(tolerance: float = RAKING_TOLERANCE, max_iterations: int = RAK
             )
             if err < tolerance:
                 break
+        else:
+            raise ValueError(f"weights do not meet both margins after {max_iterations} rounds; the error is still {err:.2g}")
         return pd.DataFrame(
             {"gender": cells.gender, "region": cells.region, "n": cells["n"].astype("int64"), "weight": w, "weighted": n * w}
         )

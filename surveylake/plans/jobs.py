@@ -28,10 +28,12 @@ from surveylake.session import job_root
 from surveylake.sources.catalog import catalog_table as register_table
 from surveylake.sources.catalog import sql_view as register_view
 from surveylake.sources.parquet import parquet_scan, parquet_sink, partitioned_scan, partitioned_sink
-from surveylake.sources.tables import MAX_CONFIG_ROWS, QUESTIONS_SCHEMA, read_manifest, read_table
+from surveylake.sources.tables import MAX_CONFIG_ROWS, QUESTIONS_SCHEMA, read_manifest, read_table, table_path
 
-# Name under which the unified table is registered in the catalog and as a view.
+# Names of the unified table in the catalog and of the view over the unified
+# rows; a view would hide a table of the same name.
 UNIFIED_TABLE_NAME = "unified_survey"
+UNIFIED_VIEW_NAME = "unified_survey_rows"
 
 
 def _unified(spark: SparkSession, source_root: str) -> DataFrame:
@@ -237,7 +239,7 @@ def catalog_table(spark: SparkSession, source_root: str) -> DataFrame:
 SENIORITY_PER_EDITION_SQL = f"""
 WITH answered AS (
   SELECT edition, seniority
-  FROM {UNIFIED_TABLE_NAME}
+  FROM {UNIFIED_VIEW_NAME}
   WHERE seniority IS NOT NULL AND trim(BOTH ' ' FROM seniority) <> ''
 )
 SELECT edition, seniority, count(*) AS n
@@ -248,7 +250,7 @@ GROUP BY edition, seniority
 
 def sql_view(spark: SparkSession, source_root: str, query: str = SENIORITY_PER_EDITION_SQL) -> DataFrame:
     """Expose the unified rows as a SQL view and run an ad-hoc query over it."""
-    register_view(unified_view(spark, source_root), UNIFIED_TABLE_NAME)
+    register_view(unified_view(spark, source_root), UNIFIED_VIEW_NAME)
     return spark.sql(query)
 
 
@@ -403,17 +405,32 @@ def _question_codes(spark: SparkSession, source_root: str) -> list[str]:
     return [r.question_code for r in sorted(rows, key=lambda r: (r.position, r.question_code))]
 
 
+def _log_source(spark: SparkSession, source_root: str, root: str) -> dict[str, str]:
+    """Where the streams find the answer log, and the checkpoint that belongs to it.
+
+    A log stored as a folder grows by files, each read once. A log that is one
+    file is replaced to grow, which a stream does not notice: its checkpoint is
+    named after the file's time of change, so that a new file is read in full
+    and the events already landed are recognised as copies.
+    """
+    path = table_path(source_root, ANSWER_LOG_TABLE)
+    log = read_table(spark, source_root, ANSWER_LOG_TABLE)
+    if any(f.rstrip("/").rsplit("/", 1)[-1] != f"{ANSWER_LOG_TABLE}.parquet" for f in log.inputFiles()):
+        return {"log_folder": path, "file_glob": "*.parquet", "checkpoint": f"{root}/checkpoint"}
+    changed = log.select(F.unix_micros("_metadata.file_modification_time").alias("t")).first()
+    version = changed.t if changed else 0
+    return {"log_folder": source_root, "file_glob": f"{ANSWER_LOG_TABLE}.parquet", "checkpoint": f"{root}/checkpoint-{version}"}
+
+
 def ingest_answer_events(spark: SparkSession, source_root: str) -> DataFrame:
     """Land the answer log with the streaming job; returns the landed valid events."""
     root = job_root(spark, "ingest_answer_events", source_root)
     query = AL.start_ingest(
         spark,
-        source_root,
-        _questions(spark, source_root),
-        f"{root}/valid",
-        f"{root}/quarantine",
-        f"{root}/checkpoint",
-        file_glob=f"{ANSWER_LOG_TABLE}.parquet",
+        questions=_questions(spark, source_root),
+        valid_path=f"{root}/valid",
+        quarantine_path=f"{root}/quarantine",
+        **_log_source(spark, source_root, root),
     )
     query.awaitTermination()
     return AL.read_landed(spark, f"{root}/valid")
@@ -429,11 +446,9 @@ def latest_answers(spark: SparkSession, source_root: str) -> DataFrame:
     root = job_root(spark, "latest_answers", source_root)
     query = AL.start_current_answers(
         spark,
-        source_root,
-        _questions(spark, source_root),
-        f"{root}/current",
-        f"{root}/checkpoint",
-        file_glob=f"{ANSWER_LOG_TABLE}.parquet",
+        questions=_questions(spark, source_root),
+        path=f"{root}/current",
+        **_log_source(spark, source_root, root),
     )
     query.awaitTermination()
     return AL.read_current_answers(spark, f"{root}/current")

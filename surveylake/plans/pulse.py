@@ -162,13 +162,13 @@ def sessions(valid: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, slice_sec
     not sessionised in one task:
 
     1. events are cut into fixed time slices per respondent and sessionised
-       within each slice (a session window one microsecond longer than the
-       gap, so events exactly ``gap_seconds`` apart stay together);
+       within each slice (windows that touch are merged, so events exactly
+       ``gap_seconds`` apart stay together);
     2. the partial sessions -- at most a few per respondent and slice -- are
        ordered per respondent and joined where the next one starts within
        the gap of the latest end so far.
     """
-    window = F.session_window(F.col("answered_at"), f"{int(gap_seconds)} seconds 1 microsecond")
+    window = F.session_window(F.col("answered_at"), f"{int(gap_seconds)} seconds")
     slice_id = F.floor(F.unix_seconds(F.col("answered_at")) / F.lit(int(slice_seconds)))
     partial = valid.groupBy("respondent_token", slice_id.alias("_slice"), window.alias("_s")).agg(
         F.min("answered_at").alias("_start"),
