@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.llm.credentials import fit_detector, redact_secrets
@@ -38,9 +38,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows repeated under one id count as copies too. Rows without an id stay.
     """
     copies = similar_documents(docs).where("component_id != doc_id").select("doc_id").distinct()
-    same_id = Window.partitionBy("doc_id").orderBy("doc_id")
-    left = docs.join(copies, "doc_id", "left_anti").withColumn("_row", F.row_number().over(same_id))
-    return left.where("_row = 1 or doc_id is null").select(docs.columns)
+    # Repeated ids are thinned out before the shuffle, and missing ones never share a task.
+    left = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti")
+    return left.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
