@@ -159,11 +159,14 @@ def coerce_numeric_types(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def apply_numeric_coercion(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast the columns named in ``types`` to their coerced type; '' becomes null."""
+    """Cast the columns named in ``types`` to their coerced type, in which '' is null, and decimal ones to double."""
     out = []
     for name in df.columns:
         t = types.get(name)
         c = col_ref(name)
+        if isinstance(df.schema[name].dataType, T.DecimalType):
+            out.append(c.cast("double").alias(name))
+            continue
         if t in ("bigint", "double"):
             out.append(F.when(c == F.lit(""), F.lit(None)).otherwise(c).cast(t).alias(name))
         else:

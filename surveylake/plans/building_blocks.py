@@ -36,9 +36,6 @@ from surveylake.sources.tables import read_column_map, read_manifest, read_table
 # The edition whose export the single-table jobs work on.
 EXAMPLE_EDITION = "2024"
 
-# Category columns of a crosstab are discovered from the data up to this many.
-MAX_CROSSTAB_COLUMNS = 1_000
-
 
 def _edition(spark: SparkSession, source_root: str, edition: str = EXAMPLE_EDITION):
     for e in read_manifest(spark, source_root):
@@ -228,15 +225,13 @@ def incidence_rate_job(spark: SparkSession, source_root: str) -> DataFrame:
 def crosstab_job(spark: SparkSession, source_root: str) -> DataFrame:
     """Work-model answers per edition as columns (sorted by name, absent cells 0).
 
-    The column list is discovered from the aggregated pair counts, under a bound.
+    The answers that occur become the columns.
     """
     u = unified_view(spark, source_root).where(is_filled("work_model"))
     values = [
         r[0]
-        for r in u.select("work_model").distinct().orderBy("work_model").limit(MAX_CROSSTAB_COLUMNS + 1).collect()
+        for r in u.select("work_model").distinct().orderBy("work_model").collect()
     ]
-    if len(values) > MAX_CROSSTAB_COLUMNS:
-        raise ValueError(f"more than {MAX_CROSSTAB_COLUMNS} distinct values for a wide table")
     return crosstab(u, "edition", "work_model", values, index_name="edition")
 
 

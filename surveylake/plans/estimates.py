@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from surveylake.functions.text import is_filled
 from surveylake.operators.choices import explode_choices
-from surveylake.operators.join import broadcast_if_small
 from surveylake.plans.analyses import GENDERS
 from surveylake.plans.quality import MAX_PLAUSIBLE_AGE, MIN_PLAUSIBLE_AGE
 
@@ -65,15 +64,14 @@ def language_heavy_hitters(unified: DataFrame, k: int = 10, tracked: int = HEAVY
     )
 
 
-def stratified_sample(
-    unified: DataFrame,
-    editions: Sequence[str],
-    fraction: float = 0.1,
-    seed: int = 42,
-) -> DataFrame:
-    """Each row kept independently with probability ``fraction``, drawn within
-    each edition; the same seed over the same input gives the same sample."""
-    return unified.sampleBy("edition", {e: fraction for e in editions}, seed)
+def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Each row of a table stored as Parquet kept independently with probability ``fraction``.
+
+    The seed, the row's file and its place in that file decide, so the same seed
+    gives the same sample however the files are split over tasks.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1 << 53)) < F.lit(int(fraction * (1 << 53))))
 
 
 # --- raking ----------------------------------------------------------------
@@ -176,10 +174,11 @@ def weighted_seniority_share(
     unified: DataFrame, sample_prefix: str = "2025", reference_edition: str = "2024"
 ) -> DataFrame:
     """Seniority shares of the sample edition after raking to the reference margins."""
-    weights = broadcast_if_small(rake_weights(unified, sample_prefix, reference_edition).select("gender", "region", "weight"))
+    weights = rake_weights(unified, sample_prefix, reference_edition).select("gender", "region", "weight")
     rows = raking_rows(unified, sample_prefix).where(is_filled("seniority"))
-    per_level = rows.join(weights, ["gender", "region"]).groupBy("seniority").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("weight").alias("weighted")
+    counts = rows.groupBy("gender", "region", "seniority").agg(F.count(F.lit(1)).alias("n"))
+    per_level = counts.join(weights, ["gender", "region"]).groupBy("seniority").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("weight")).alias("weighted")
     )
     total = per_level.agg(F.sum("weighted")).scalar()
     return per_level.select("seniority", "n", "weighted", (F.lit(100.0) * F.col("weighted") / total).alias("pct"))

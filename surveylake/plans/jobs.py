@@ -28,7 +28,7 @@ from surveylake.session import job_root
 from surveylake.sources.catalog import catalog_table as register_table
 from surveylake.sources.catalog import sql_view as register_view
 from surveylake.sources.parquet import parquet_scan, parquet_sink, partitioned_scan, partitioned_sink
-from surveylake.sources.tables import MAX_CONFIG_ROWS, QUESTIONS_SCHEMA, read_manifest, read_table, table_path
+from surveylake.sources.tables import QUESTIONS_SCHEMA, read_column_map, read_table, table_path
 
 # Names of the unified table in the catalog and of the view over the unified
 # rows; a view would hide a table of the same name.
@@ -282,10 +282,10 @@ def dedupe_respondents(spark: SparkSession, source_root: str) -> DataFrame:
 def duplicate_rows(spark: SparkSession, source_root: str) -> DataFrame:
     """Quarantine the extra copies of repeated export rows and keep one copy in the cleaned tables."""
     root = job_root(spark, "duplicate_rows", source_root)
-    parquet_sink(Q.duplicate_rows(spark, source_root), f"{root}/quarantine")
     for edition, cleaned in ED.cleaned_sources(spark, source_root).items():
+        parquet_sink(Q.extra_copies(cleaned), f"{root}/quarantine/{edition}")
         parquet_sink(cleaned.dropDuplicates(), f"{root}/cleaned/{edition}")
-    return parquet_scan(spark, f"{root}/quarantine")
+    return Q.duplicate_rows(spark, source_root)
 
 
 def daily_submissions(spark: SparkSession, source_root: str) -> DataFrame:
@@ -357,8 +357,8 @@ def approx_distinct_respondents(spark: SparkSession, source_root: str) -> DataFr
 
 def stratified_sample(spark: SparkSession, source_root: str, seed: int = 42) -> DataFrame:
     """A one-in-ten sample of unified rows, drawn within each edition."""
-    editions = [e.edition for e in read_manifest(spark, source_root)]
-    return E.stratified_sample(_unified(spark, source_root), editions, 0.1, seed)
+    sampled = {edition: E.sample_rows(df, 0.1, seed) for edition, df in ED.cleaned_sources(spark, source_root).items()}
+    return ED.conform_editions(sampled, read_column_map(spark, source_root))
 
 
 def rake_weights(spark: SparkSession, source_root: str) -> DataFrame:
@@ -399,9 +399,7 @@ def _current(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def _question_codes(spark: SparkSession, source_root: str) -> list[str]:
-    rows = _questions(spark, source_root).select("question_code", "position").limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError("the questionnaire has too many questions to pivot")
+    rows = _questions(spark, source_root).select("question_code", "position").collect()
     return [r.question_code for r in sorted(rows, key=lambda r: (r.position, r.question_code))]
 
 

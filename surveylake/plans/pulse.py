@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from surveylake.functions.text import is_filled
 from surveylake.functions.time import hour_of, seconds_between
 from surveylake.operators.choices import distinct_choices
-from surveylake.operators.join import broadcast_if_small
 from surveylake.operators.rank import top_k
 from surveylake.plans.analyses import latest
-from surveylake.streaming.answer_log import ANSWER, QUESTIONNAIRE_MAX_ROWS, START, SUBMIT, dedupe_events
+from surveylake.streaming.answer_log import ANSWER, START, SUBMIT, dedupe_events
 
 PULSE_EDITION = "pulse_2026"
 
@@ -129,7 +128,7 @@ def dropoff(valid: DataFrame, questions: DataFrame) -> DataFrame:
     positions = questions.select("question_code", "position")
     furthest = (
         valid.where(F.col("action") == ANSWER)
-        .join(broadcast_if_small(positions, QUESTIONNAIRE_MAX_ROWS), "question_code")
+        .join(positions, "question_code")
         .groupBy("respondent_token")
         .agg(F.max(F.struct("position", "question_code")).alias("_last"))
     )
@@ -225,9 +224,7 @@ def late_events(events: DataFrame, threshold: float = LATE_SECONDS) -> DataFrame
 
 def answer_counts(current: DataFrame, questions: DataFrame) -> DataFrame:
     """Respondents per choice of every single- and multi-choice question, over current answers."""
-    kinds = broadcast_if_small(
-        questions.where(F.col("kind").isin("single", "multi")).select("question_code", "kind"), QUESTIONNAIRE_MAX_ROWS
-    )
+    kinds = questions.where(F.col("kind").isin("single", "multi")).select("question_code", "kind")
     rows = current.where(F.col("answer").isNotNull()).join(kinds, "question_code")
     choices = F.when(F.col("kind") == "single", F.array(F.col("answer"))).otherwise(distinct_choices("answer"))
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,6 @@ from surveylake.operators.schema import (
     union_editions,
 )
 from surveylake.sources.tables import Edition, read_column_map, read_manifest, read_table, targets_for
-from surveylake.operators.join import broadcast_if_small
 from surveylake.plans.editions import cleaned_sources
 
 # Plausible respondent ages, inclusive.
@@ -48,19 +47,28 @@ def find_column(columns: Sequence[str], suffixes: Sequence[str]) -> str | None:
 
 
 def _row_groups(raw: DataFrame) -> DataFrame:
-    """Identical rows grouped on every column (nulls equal to nulls), with their count."""
-    return raw.groupBy(*[col_ref(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    """Identical rows (nulls equal to nulls) with their first column as ``_id`` and their count.
+
+    Rows are compared by a digest of all their values, so that only it and the
+    id are shuffled, not the answers.
+    """
+    return raw.groupBy(col_ref(raw.columns[0]).alias("_id"), _row_digest(raw).alias("_row")).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+
+
+def _row_digest(raw: DataFrame) -> Column:
+    """SHA-256 of a row's values as a JSON array of strings, in which a null differs from every text."""
+    return F.sha2(F.to_json(F.array(*[col_ref(c).cast("string") for c in raw.columns])), 256)
 
 
 def export_profile(edition: str, raw: DataFrame) -> DataFrame:
     """rows, distinct ids, ids on more than one row and exact repeated rows of one export.
 
-    One scan: rows are first grouped on all columns, those groups by id, and
+    One scan: rows are first grouped by their digest, those groups by id, and
     the id groups into one row, so each stage works on already-reduced data.
     """
-    groups = _row_groups(raw)
-    id_col = col_ref(raw.columns[0])
-    per_id = groups.groupBy(id_col.alias("_id")).agg(
+    per_id = _row_groups(raw).groupBy("_id").agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")
     )
     return per_id.agg(
@@ -82,11 +90,23 @@ def repeated_row_groups(edition: str, raw: DataFrame) -> DataFrame:
     groups = _row_groups(raw).where(F.col("_copies") >= 2)
     return groups.select(
         F.lit(edition).alias("edition"),
-        col_ref(raw.columns[0]).cast("string").alias("respondent_id"),
+        F.col("_id").cast("string").alias("respondent_id"),
         (F.col("_copies") - 1).cast("bigint").alias("copies"),
     )
 
 
+def extra_copies(table: DataFrame) -> DataFrame:
+    """The rows of a table stored as Parquet that repeat another one, with all their columns.
+
+    Of identical rows, the first by file and place in it is not an extra copy.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    rows = table.withColumns({"_row": _row_digest(table), "_place": place})
+    groups = rows.groupBy("_row").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_copies"))
+    repeated = groups.where("_copies > 1").select("_row", "_first")
+    return rows.join(repeated, "_row").where("_place != _first").select(*[col_ref(c) for c in table.columns])
+
+
 def duplicate_rows(spark: SparkSession, source_root: str) -> DataFrame:
     """Repeated row groups of every edition export."""
     return union_editions(repeated_row_groups(e.edition, raw) for e, raw in raw_editions(spark, source_root))
@@ -293,20 +313,18 @@ def impute_region(unified: DataFrame) -> DataFrame:
     """Respondents per edition and region after filling missing or blank regions
     from the state's majority region; ``imputed`` counts the filled rows.
 
-    The majority table has one row per state. It is broadcast when its
-    measured size is small, so the respondent rows are never shuffled by
-    state (one state may hold a third of them); beyond the bound an ordinary
-    shuffle join with adaptive skew splitting is used.
+    Respondents are counted by state and region first, so the join with the
+    majority regions works on those few counts.
     """
-    majority = broadcast_if_small(majority_region(unified)).alias("_m")
-    rows = unified.select("edition", "state", "region").alias("_u")
+    counts = unified.groupBy("edition", "state", "region").agg(F.count(F.lit(1)).alias("n")).alias("_u")
+    majority = majority_region(unified).alias("_m")
     needs = ~is_filled(F.col("_u.region"))
     on = (F.col("_u.state") == F.col("_m.state")) & needs & is_filled(F.col("_u.state"))
-    joined = rows.join(majority, on=on, how="left")
+    joined = counts.join(majority, on=on, how="left")
     filled = F.when(needs, F.col("_m.majority_region")).otherwise(F.col("_u.region"))
+    imputed = F.when(needs & F.col("_m.majority_region").isNotNull(), F.col("_u.n")).otherwise(F.lit(0))
     return joined.groupBy(F.col("_u.edition").alias("edition"), filled.alias("region")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(needs & F.col("_m.majority_region").isNotNull()).alias("imputed"),
+        F.sum("_u.n").alias("n"), F.sum(imputed).alias("imputed")
     )
 
 

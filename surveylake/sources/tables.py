@@ -17,10 +17,6 @@ from pyspark.sql import types as T
 
 from surveylake.operators.schema import UNIFIED_COLUMNS, Target
 
-# Upper bound on the configuration rows read to the driver; a manifest or a
-# column map beyond it is not configuration and is refused.
-MAX_CONFIG_ROWS = 10_000
-
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` stored as ``<root>/<name>.parquet``."""
@@ -69,19 +65,12 @@ class Edition:
     field_closed: object = None
 
 
-def _small_collect(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
-    return rows
-
-
 def read_manifest(spark: SparkSession, root: str, name: str = "edition_manifest") -> list[Edition]:
     """The editions listed in the manifest, ordered by label."""
     df = read_table(spark, root, name, MANIFEST_SCHEMA).select(
         "edition", "source_table", "header_style", "field_opened", "field_closed"
     )
-    rows = _small_collect(df, name)
+    rows = df.collect()
     return sorted(
         (Edition(r.edition, r.source_table, r.header_style, r.field_opened, r.field_closed) for r in rows),
         key=lambda e: e.edition,
@@ -100,7 +89,7 @@ def read_column_map(
     rows name the same target for one edition, the first in source order wins.
     """
     df = read_table(spark, root, name, COLUMN_MAP_SCHEMA).select("edition", "source_column", "target_column", "target_type")
-    rows = _small_collect(df, name)
+    rows = df.collect()
     by_edition: dict[str, dict[str, tuple[str, str]]] = {}
     for r in rows:
         by_edition.setdefault(r.edition, {}).setdefault(r.target_column, (r.source_column, r.target_type))

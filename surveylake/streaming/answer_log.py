@@ -60,9 +60,6 @@ NUMBER_ANSWER_PATTERN = r"^[0-9]{1,3}\z"
 
 RECEIVED_DATE = "received_date"
 
-# Questionnaires up to this many questions are broadcast to the tasks.
-QUESTIONNAIRE_MAX_ROWS = 100_000
-
 
 def received_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
@@ -75,21 +72,12 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 
 
 def question_lookup(questions: DataFrame) -> DataFrame:
-    """The questionnaire columns validation needs, ready to broadcast.
-
-    The questionnaire is fixed by the survey design (one row per question),
-    so it is broadcast to every task after a size check.
-    """
-    from surveylake.operators.join import broadcast_if_small
-
-    return broadcast_if_small(
-        questions.select(
-            F.col("question_code").alias("_q_code"),
-            F.col("kind").alias("_q_kind"),
-            F.col("options").alias("_q_options"),
-            F.col("position").alias("_q_position"),
-        ),
-        max_rows=QUESTIONNAIRE_MAX_ROWS,
+    """The questionnaire columns that validation needs."""
+    return questions.select(
+        F.col("question_code").alias("_q_code"),
+        F.col("kind").alias("_q_kind"),
+        F.col("options").alias("_q_options"),
+        F.col("position").alias("_q_position"),
     )
 
 

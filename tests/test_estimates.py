@@ -60,12 +60,17 @@ def test_heavy_hitters_within_count_error(unified):
     assert must <= {r.label for r in got}
 
 
-def test_stratified_sample_bounds_and_seed(unified):
-    editions = ["2023", "2024", "2025_2026"]
-    a = E.stratified_sample(unified, editions, 0.1, 11)
-    b = E.stratified_sample(unified, editions, 0.1, 11)
-    rows_a = Counter(tuple(r) for r in a.collect())
-    assert rows_a == Counter(tuple(r) for r in b.collect())
+def test_stratified_sample_bounds_and_seed(spark, sf_medium, unified):
+    splits = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(splits)
+    rows_a = Counter(tuple(r) for r in jobs.stratified_sample(spark, sf_medium, 11).collect())
+    spark.conf.set(splits, "50k")
+    try:
+        rows_b = Counter(tuple(r) for r in jobs.stratified_sample(spark, sf_medium, 11).collect())
+    finally:
+        spark.conf.set(splits, before)
+    assert rows_a == rows_b
+    assert rows_a != Counter(tuple(r) for r in jobs.stratified_sample(spark, sf_medium, 12).collect())
     full = Counter(tuple(r) for r in unified.collect())
     assert all(full[k] >= v for k, v in rows_a.items())
     sizes = Counter(r.edition for r in unified.select("edition").collect())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from surveylake.operators.aggregate import crosstab, share_within
 from surveylake.operators.rank import top_k
-from surveylake.operators.schema import Target, coerce_numeric_types, conform_schema, union_editions
+from surveylake.operators.schema import Target, apply_numeric_coercion, coerce_numeric_types, conform_schema, union_editions
 
 
 def test_share_within_is_dense(spark):
@@ -106,3 +106,12 @@ def test_coerce_numeric_types(spark):
         "a": "bigint", "b": "double", "c": "string", "d": "string", "e": "bigint",
         "f": "string", "g": "string", "h": "string", "i": "string",
     }
+
+
+def test_apply_numeric_coercion(spark):
+    df = spark.createDataFrame([("1", "x", ""), ("", "1", "2.5"), (None, "", "1e2")], "a string, b string, c string")
+    df = df.withColumn("d", F.lit("1.50").cast("decimal(10,2)"))
+    types = {r.column_name: r.coerced_type for r in coerce_numeric_types(df).collect()}
+    got = apply_numeric_coercion(df, types)
+    assert got.dtypes == [("a", "bigint"), ("b", "string"), ("c", "double"), ("d", "double")]
+    assert [tuple(r) for r in got.collect()] == [(1, "x", None, 1.5), (None, "1", 2.5, 1.5), (None, "", 100.0, 1.5)]

@@ -93,3 +93,12 @@ def test_coerce_numeric_brute_force(spark, source):
                 assert (edition, name) not in got
                 continue
             assert got[(edition, name)] == _python_type(t.column(raw).to_pylist())
+
+
+def test_extra_copies_are_whole_rows(spark, scratch):
+    rows = [("1", None, 2), ("1", None, 2), ("1", None, 2), ("1", "null", 2), ("2", "a", None), ("2", "a", None)]
+    path = f"{scratch}/extra_copies"
+    spark.createDataFrame(rows, "id string, answer string, n int").repartition(3).write.parquet(path)
+    got = Q.extra_copies(spark.read.parquet(path))
+    assert got.columns == ["id", "answer", "n"]
+    assert sorted(map(tuple, got.collect()), key=str) == [("1", None, 2), ("1", None, 2), ("2", "a", None)]
