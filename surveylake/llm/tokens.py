@@ -7,7 +7,7 @@ from array import array
 from functools import lru_cache
 
 #: Words and stems a worker remembers. Frequent ones come early, so they stay.
-MAX_WORDS, MAX_STEMS = 250_000, 800_000
+MAX_WORDS, MAX_STEMS = 60_000, 100_000
 #: Longer words are never remembered.
 MAX_WORD_CHARS = 40
 #: Separators on which a tokenizer's white space and Python's differ.
