@@ -28,7 +28,7 @@ MIN_GROUP = 100
 FENCE = 3.0
 #: Shares below these are never a reason to reject, however uniform the group:
 #: symbols per character, repeated lines per word, words in repeated passages.
-LEAST_SHARE = {"symbol_share": 0.05, "dup_line_share": 0.05, "repeat_share": 0.3}
+LEAST_SHARE = {"symbol_share": 0.05, "dup_line_share": 0.05, "repeat_share": 0.1}
 
 
 def text_counts(docs: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from surveylake.llm.credentials import MASK, fit_detector, infer_automaton, redact_secrets
 from surveylake.llm.decontamination import find_leaks
 from surveylake.llm.packing import pack, packing_plan, tokenized_pieces
 from surveylake.llm.quality_classifier import fit_quality, score_quality
-from surveylake.llm.quality_rules import text_counts
+from surveylake.llm.quality_rules import apply_quality_rules, text_counts
 from surveylake.llm.sharding import assign_shards
 from surveylake.llm.similarity_join import similar_documents
 
@@ -69,6 +70,19 @@ def test_counts_match_brute_force(docs):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected
 
 
+def test_repeats_are_judged_by_the_group(spark):
+    # Texts made up for the test: one source repeats nothing, the other a quarter of every text.
+    def text(seed: int, repeats: bool) -> str:
+        words = [f"w{seed}x{k}" for k in range(80)]
+        return " ".join(words[:70] + (words[:10] if repeats else words[70:]))
+
+    rows = [(i, text(i, i == 0), "en", "plain") for i in range(150)] + [(1000 + i, text(i, True), "en", "refrains") for i in range(150)]
+    docs = text_counts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    failed = 100 * F.col("n_repeat_words") > 30 * F.col("n_words")
+    got = apply_quality_rules(docs.withColumn("base_failed", failed))
+    assert [r.doc_id for r in got.where("not kept").collect()] == [0]
+
+
 def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
 
