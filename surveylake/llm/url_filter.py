@@ -3,9 +3,10 @@
 Hosts form a graph: a page's host links to the hosts its HTML refers to, and a
 host and its parent domain link to each other. Trust starts at hosts with
 allowed pages and follows the links; distrust starts at hosts with blocked pages
-and runs against them, so that a host pays for linking to blocked ones. Both are
-personalised PageRank. A host is blocked once its distrust exceeds its trust by
-``MARGIN``.
+and runs against them, so that a host pays for linking to blocked ones. Trust is
+personalised PageRank. Distrust is the average over the hosts that a host links
+to, so it doesn't matter how many others link there too. A host is blocked once
+its distrust exceeds its trust by ``MARGIN``.
 
 Everything is a DataFrame operation. Pages are reduced to counts per host, and
 links to one row per pair of hosts, before anything is joined.
@@ -29,6 +30,8 @@ ROUNDS = 10
 ROUNDS_AT_ONCE = 5
 #: Distrust above trust that blocks a host; 1 is a host with blocked pages only.
 MARGIN = 0.5
+#: Weight of the link between a host and its parent domain in that average; links in pages have 1.
+DOMAIN_WEIGHT = 0.1
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A link's target host, with or without a scheme.
@@ -57,42 +60,46 @@ def longest_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """One row for each pair of hosts with a link: ``source``, ``target``."""
+    """One row for each pair of hosts with a link: ``source``, ``target``, ``weight``."""
     named = pages.select("host", F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)))).alias("to"))
     linked = named.select(F.col("host").alias("source"), F.translate("to", _UPPER, _LOWER).alias("target"))
     hosts = pages.select("host").distinct()
     parent = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
     up = hosts.select(F.col("host").alias("source"), parent.alias("target")).where("target != ''")
     down = up.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    return linked.union(up).union(down).where("source != '' and source != target").distinct()
+    weighted = linked.withColumn("weight", F.lit(1.0)).union(up.union(down).withColumn("weight", F.lit(DOMAIN_WEIGHT)))
+    return weighted.where("source != '' and source != target").groupBy("source", "target").agg(F.max("weight").alias("weight"))
 
 
 def host_standing(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Trust and distrust of every host that has seeds or is reached from them.
 
     ``seeds`` has ``host``, ``trust`` and ``distrust``, each from 0 to 1. A host
-    without links keeps its seeds.
+    without links keeps its seeds. Distrust stays from 0 to 1 and is never less
+    than the host's own.
     """
     links = cut(links)
     # Trust flows along a link, shared among the source's links; distrust flows
-    # back, shared among the target's.
-    out_links = links.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    in_links = links.groupBy("target").agg(F.count(F.lit(1)).alias("n"))
+    # back, as the source's average over its links.
+    out_links = links.groupBy("source").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("total"))
     along = links.join(out_links, "source").select(
         F.col("source").alias("giver"), F.col("target").alias("taker"), (1 / F.col("n")).alias("t"), F.lit(0.0).alias("d")
     )
-    back = links.join(in_links, "target").select(
-        F.col("target").alias("giver"), F.col("source").alias("taker"), F.lit(0.0).alias("t"), (1 / F.col("n")).alias("d")
+    back = links.join(out_links, "source").select(
+        F.col("target").alias("giver"), F.col("source").alias("taker"), F.lit(0.0).alias("t"), (F.col("weight") / F.col("total")).alias("d")
     )
     flows = cut(along.union(back).groupBy("giver", "taker").agg(F.sum("t").alias("t"), F.sum("d").alias("d")))
     standing = seeds
+    own = seeds.select("host", "trust", F.lit(0.0).alias("distrust"), F.col("distrust").alias("least"))
     for turn in range(1, ROUNDS + 1):
         received = flows.join(standing, flows["giver"] == standing["host"]).select(
             F.col("taker").alias("host"),
             (DAMPING * F.col("t") * F.col("trust")).alias("trust"),
             (DAMPING * F.col("d") * F.col("distrust")).alias("distrust"),
+            F.lit(0.0).alias("least"),
         )
-        standing = received.union(seeds).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        distrust = F.greatest(F.sum("distrust"), F.max("least")).alias("distrust")
+        standing = received.union(own).groupBy("host").agg(F.sum("trust").alias("trust"), distrust)
         if turn % ROUNDS_AT_ONCE == 0:
             standing = cut(standing)
     return standing

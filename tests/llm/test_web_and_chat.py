@@ -22,6 +22,18 @@ def test_rules_and_standing(spark):
     assert got[11].verdict == got[12].verdict == "allow"
 
 
+def test_hosts_pay_for_blocked_links_however_many_do(spark):
+    def links(*hosts: str) -> str:
+        return "".join(f'<a href="https://{h}/">x</a>' for h in hosts)
+
+    bad = [f"bad{i}.test" for i in range(3)]
+    rows = [(i, f"http://{h}/", None) for i, h in enumerate(bad)]
+    rows += [(100 + i, f"http://www.friend{i}.example/", links(*bad)) for i in range(100)]
+    rows += [(300, "http://mixed.example/", links(bad[0], *(f"other{i}.example" for i in range(9))))]
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), {"test/": "block"})
+    assert [r.page_id for r in got.where("verdict = 'allow'").collect()] == [300]
+
+
 def _arc(version: int, pages: list[tuple[int, bytes]]) -> bytes:
     block = f"{version} 0 test\nfields\n".encode()
     out = f"filedesc://x 0.0.0.0 20000101000000 text/plain {len(block)}\n".encode() + block + b"\n"
