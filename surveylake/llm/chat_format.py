@@ -7,8 +7,9 @@ rendering the turn with two other texts and seeing where the results differ. A
 template that changes text it has already written, as some do with earlier
 answers, is noticed at that turn.
 
-Conversations pass through a task turn by turn, in order. A task holds the last
-``CONTEXT_TURNS`` to twice as many turns of one conversation, not all of it.
+Conversations pass through a task turn by turn, in order. A task holds one
+conversation, or only its last turns if the caller knows that the template does
+not look further back.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ from pyspark.sql import functions as F
 Message = tuple[str, str]
 Template = Callable[[list[Message]], str]
 
-#: Turns given to the template as history, once it has shown that older ones do not matter.
-CONTEXT_TURNS = 16
 #: Texts that no message has, to see where a message's text goes.
 _PROBES = ("\ue000", "\ue001")
 
@@ -60,8 +59,10 @@ def read_turns(formatted: str) -> list[Message]:
 class _Conversation:
     """The template's output for a growing conversation."""
 
-    def __init__(self, template: Template):
+    def __init__(self, template: Template, earlier_turns: int | None = None):
         self.template = template
+        #: Messages that stay when older ones are dropped. One before the last shows what the template writes only once.
+        self.kept = None if earlier_turns is None else max(earlier_turns, 1) + 1
         self.messages: list[Message] = []
         self.text = ""
         #: Characters written before the text of the remembered messages.
@@ -83,20 +84,22 @@ class _Conversation:
         piece, start = text[same:], self.before + same
         self.messages.append(message)
         self.text = text
-        if len(self.messages) >= 2 * CONTEXT_TURNS:
+        if self.kept and len(self.messages) >= 2 * self.kept:
             self._forget(piece)
         return start, piece, *span, rewrites
 
     def _forget(self, piece: str) -> None:
         """Drops old messages, unless the last turn's piece depends on them."""
-        recent = self.messages[-CONTEXT_TURNS:]
+        recent = self.messages[-self.kept :]
         earlier, text = self.template(recent[:-1]), self.template(recent)
         if text == earlier + piece:
             self.before += len(self.text) - len(text)
             self.messages, self.text = recent, text
 
 
-def format_conversations(turns: DataFrame, template: Template = marked_turns, learn: str = "assistant") -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: Template = marked_turns, learn: str = "assistant", earlier_turns: int | None = None
+) -> DataFrame:
     """The formatted text of every conversation, a piece per turn (``PIECES``).
 
     Takes ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
@@ -107,17 +110,22 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns, le
     turns at which the template changed earlier text: spans before ``start``
     hold, later ones of earlier turns do not.
 
+    The template is given all turns so far, which takes time with the square of
+    a conversation's length. ``earlier_turns`` states that it only appends, and
+    that what it appends for a turn depends on no more than so many turns before
+    it (0 for ``marked_turns``); older ones are then dropped.
+
     A conversation's rows lie in one partition, in order. Repeated rows are
     turns of their own; equal turn numbers are ordered by role and text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, conversation = None, _Conversation(template)
+        current, conversation = None, _Conversation(template, earlier_turns)
         for batch in batches:
             rows = []
             for conv_id, turn, role, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if (conv_id,) != current:
-                    current, conversation = (conv_id,), _Conversation(template)
+                    current, conversation = (conv_id,), _Conversation(template, earlier_turns)
                 rows.append((conv_id, turn, role, *conversation.add((role, text), role == learn)))
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_())
             names = ["conv_id", "turn", "role", "start", "piece", "loss_start", "loss_end", "rewrites"]

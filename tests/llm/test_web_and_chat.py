@@ -93,3 +93,21 @@ def _last_answer_only(messages: list[tuple[str, str]]) -> str:
 def test_templates_that_rewrite_history_are_noticed(spark):
     turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c")], "conv_id long, turn long, role string, text string")
     assert [r.rewrites for r in format_conversations(turns, _last_answer_only).orderBy("turn").collect()] == [False, False, True]
+
+
+def _last_turns(messages: list[tuple[str, str]]) -> str:
+    """A template that keeps only the last 40 turns."""
+    return marked_turns(messages[-40:])
+
+
+def test_templates_get_the_whole_conversation(spark):
+    # Invented turns.
+    rows = [(1, i, "assistant" if i % 2 else "user", f"text {i}") for i in range(100)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    text = ""
+    for r in format_conversations(turns, _last_turns).orderBy("turn").collect():
+        text = text[: r.start] + r.piece
+        assert text == _last_turns([(x[2], x[3]) for x in rows[: r.turn + 1]])
+        assert r.rewrites == (r.turn >= 40)
+    whole, short = (format_conversations(turns, earlier_turns=n).orderBy("turn").collect() for n in (None, 0))
+    assert whole == short
