@@ -8,8 +8,12 @@ write use the session's warehouse folder (see ``surveylake.session``).
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surveylake.functions.format import format_count, format_percent, share_label
 from surveylake.functions.text import col_ref, genai_status, is_filled, is_high_pay
@@ -25,7 +29,7 @@ from surveylake.operators.aggregate import (
 from surveylake.operators.choices import explode_choices
 from surveylake.operators.headers import PLAIN, TUPLE, cleaned_names, dedupe_names, normalize_headers
 from surveylake.operators.rank import top_k
-from surveylake.operators.schema import conform_schema, stamp_lineage
+from surveylake.operators.schema import conform_schema, union_editions
 from surveylake.plans.analyses import GENDERS, LATEST_PREFIX, SHOWN_LEVELS, latest
 from surveylake.plans.editions import cleaned_sources, conform_editions, unified_view
 from surveylake.plans.report import labelled
@@ -44,10 +48,6 @@ def _edition(spark: SparkSession, source_root: str, edition: str = EXAMPLE_EDITI
     raise ValueError(f"edition {edition!r} is not in the manifest")
 
 
-def _export(spark: SparkSession, source_root: str, edition: str = EXAMPLE_EDITION) -> DataFrame:
-    return read_table(spark, source_root, _edition(spark, source_root, edition).source_table)
-
-
 # --- storage ---------------------------------------------------------------
 
 
@@ -87,43 +87,69 @@ def report_sink_job(spark: SparkSession, source_root: str) -> DataFrame:
 # --- headers and schema ----------------------------------------------------
 
 
+def _stacked(frames: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all editions by column name, their edition first.
+
+    Columns that an edition lacks are null there. Columns whose types differ
+    between editions become strings, unless all are numbers.
+    """
+    types = defaultdict(set)
+    for df in frames.values():
+        for f in df.schema:
+            types[f.name.lower()].add(f.dataType)
+    mixed = {c for c, own in types.items() if len(own) > 1 and not all(isinstance(t, T.NumericType) for t in own)}
+
+    def aligned(edition: str, df: DataFrame) -> DataFrame:
+        columns = [col_ref(c).cast("string").alias(c) if c.lower() in mixed else col_ref(c) for c in df.columns]
+        return df.select(F.lit(edition).alias("edition"), *columns)
+
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [aligned(*x) for x in sorted(frames.items())])
+
+
+def _exports(spark: SparkSession, source_root: str) -> dict[str, DataFrame]:
+    return {e.edition: read_table(spark, source_root, e.source_table) for e in read_manifest(spark, source_root)}
+
+
 def normalize_headers_job(spark: SparkSession, source_root: str) -> DataFrame:
-    """One edition's export with plain-style cleaned, unique column names."""
-    return normalize_headers(_export(spark, source_root), PLAIN)
+    """Every edition's export with plain-style cleaned, unique column names, stacked."""
+    return _stacked({e: normalize_headers(raw, PLAIN) for e, raw in _exports(spark, source_root).items()})
 
 
 def dedupe_headers_job(spark: SparkSession, source_root: str) -> DataFrame:
-    """The export's columns side by side with a copy of themselves, the copies
-    renamed apart by the unique-name rule (``name_1``)."""
-    raw = _export(spark, source_root)
-    doubled = raw.select(*[col_ref(c) for c in raw.columns], *[col_ref(c) for c in raw.columns])
-    return doubled.toDF(*dedupe_names(list(raw.columns) * 2))
+    """Every export's columns side by side with a copy of themselves, the copies
+    renamed apart by the unique-name rule (``name_1``), stacked."""
+
+    def doubled(raw: DataFrame) -> DataFrame:
+        both = raw.select(*[col_ref(c) for c in raw.columns], *[col_ref(c) for c in raw.columns])
+        return both.toDF(*dedupe_names(list(raw.columns) * 2))
+
+    return _stacked({e: doubled(raw) for e, raw in _exports(spark, source_root).items()})
 
 
 def tuple_headers_job(spark: SparkSession, source_root: str) -> DataFrame:
-    """Each edition whose manifest header style is 'tuple', cleaned in that style."""
-    frames = [
-        read_table(spark, source_root, e.source_table)
+    """Each edition whose manifest header style is 'tuple', cleaned in that style, stacked."""
+    frames = {
+        e.edition: read_table(spark, source_root, e.source_table)
         for e in read_manifest(spark, source_root)
         if e.header_style == TUPLE
-    ]
+    }
     if not frames:
         raise ValueError("no edition with tuple-style headers in the manifest")
-    raw = frames[0]
-    return raw.toDF(*cleaned_names(raw.columns, TUPLE))
+    return _stacked({e: raw.toDF(*cleaned_names(raw.columns, TUPLE)) for e, raw in frames.items()})
 
 
 def stamp_lineage_job(spark: SparkSession, source_root: str) -> DataFrame:
-    """One edition's cleaned export with its edition label and ingestion time set."""
-    e = _edition(spark, source_root)
-    raw = read_table(spark, source_root, e.source_table)
-    return stamp_lineage(raw.toDF(*cleaned_names(raw.columns, e.header_style)), e.edition)
+    """Every edition's cleaned export with its edition label and ingestion time set, stacked."""
+    return _stacked(cleaned_sources(spark, source_root))
 
 
 def conform_schema_job(spark: SparkSession, source_root: str) -> DataFrame:
-    """One cleaned edition projected onto the unified schema with the column map."""
-    cleaned = cleaned_sources(spark, source_root)[EXAMPLE_EDITION]
-    return conform_schema(cleaned, targets_for(read_column_map(spark, source_root), EXAMPLE_EDITION), edition=EXAMPLE_EDITION)
+    """Every cleaned edition projected onto the unified schema with the column map, stacked."""
+    column_map = read_column_map(spark, source_root)
+    return union_editions(
+        conform_schema(cleaned, targets_for(column_map, edition), edition=edition)
+        for edition, cleaned in sorted(cleaned_sources(spark, source_root).items())
+    )
 
 
 def union_editions_job(spark: SparkSession, source_root: str) -> DataFrame:
