@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -32,7 +32,7 @@ KINDS = tuple(kind for kind, *_ in PATTERNS)
 INFERRED = "format"
 #: Tokens that may be credentials: long, with a letter and a digit.
 CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
-#: Examples of each kind, and ordinary tokens, that the automata are fitted to.
+#: Examples of each kind that the automata are fitted to.
 MAX_EXAMPLES = 1000
 #: Longer examples are not learnt from; they are still scored.
 MAX_EXAMPLE_CHARS = 128
@@ -41,15 +41,20 @@ ALPHA = 0.05
 #: Natural logarithm of the odds from which a candidate is reported.
 LEAST_LOG_ODDS = 12.0
 
-#: Tokens whose statistics are the ordinary ones; one of each text is looked at.
+#: Tokens whose statistics are the ordinary ones, unless they are part of a credential.
 ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 
-#: Kind of the ordinary tokens while examples are gathered.
+#: Kind of the ordinary tokens' pairs of symbols while examples are gathered.
 ORDINARY_KIND = "ordinary"
 #: What stands for a credential in redacted text.
 MASK = "[secret]"
-#: The step that ends a token.
-END = "$"
+#: What stands before a token's first symbol, and the step that ends a token.
+START, END = "^", "$"
+#: Different ordinary tokens held at once while their pairs are counted.
+TOKENS_AT_ONCE = 50_000
+#: Probability of a step that a format never takes, and the least of one in ordinary tokens:
+#: what is odd to both speaks for neither.
+ODD_STEP = 1e-4
 
 
 def _symbol(c: str) -> str:
@@ -76,7 +81,7 @@ class Automaton:
         state, total = 0, 0.0
         for c in text:
             symbol = _symbol(c)
-            p, state = self.states[state].get(symbol, (1e-4, state))
+            p, state = self.states[state].get(symbol, (ODD_STEP, state))
             total += math.log(p / SPREAD.get(symbol, 1))
         return total + math.log(self.states[state].get(END, (1e-3, 0))[0])
 
@@ -159,22 +164,43 @@ class OrdinaryTokens:
     pairs: dict[str, dict[str, float]]
 
     @classmethod
-    def fitted(cls, tokens: Iterable[str]) -> OrdinaryTokens:
+    def fitted(cls, pairs: Mapping[str, int]) -> OrdinaryTokens:
+        """From the number of times that each pair of symbols occurs, see ``symbol_pairs``."""
         seen: dict[str, Counter] = defaultdict(Counter)
-        for token in tokens:
-            line = ["^", *map(_symbol, token), END]
-            for a, b in zip(line, line[1:], strict=False):
-                seen[a][b] += 1
-        return cls({a: {b: n / (own.total() + 20) for b, n in own.items()} for a, own in seen.items()})
+        for (a, b), n in pairs.items():
+            seen[a][b] += n
+        return cls({a: {b: max(n / (own.total() + 20), ODD_STEP) for b, n in own.items()} for a, own in seen.items()})
 
     def log_likelihood(self, text: str) -> float:
-        total, last = 0.0, "^"
+        total, last = 0.0, START
         for symbol in [*map(_symbol, text), END]:
             total += math.log(self.pairs.get(last, {}).get(symbol, 0.05) / SPREAD.get(symbol, 1))
             last = symbol
         return total
 
 
+def symbol_pairs(tokens: Mapping[str, int]) -> Counter:
+    """How often each symbol follows another in tokens that occur so many times."""
+    pairs: Counter = Counter()
+    for token, n in tokens.items():
+        line = [START, *map(_symbol, token), END]
+        for a, b in zip(line, line[1:], strict=False):
+            pairs[a + b] += n
+    return pairs
+
+
+def _apart(pattern: re.Pattern, text: str, spans: Iterable[tuple[str, int, int, str]]) -> Iterator[re.Match]:
+    """The pattern's matches that overlap none of the spans."""
+    taken = sorted((start, end) for _, start, end, _ in spans)
+    at, reached = 0, 0
+    for m in pattern.finditer(text):
+        while at < len(taken) and taken[at][0] < m.end():
+            reached = max(reached, taken[at][1])
+            at += 1
+        if m.start() >= reached:
+            yield m
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
     """Credentials that the patterns find: kind, start, end, the credential itself."""
     found = []
@@ -200,14 +226,9 @@ class SecretDetector:
         Spans of different patterns may overlap. An inferred one overlaps none.
         """
         base = pattern_spans(text)
-        taken = sorted((start, end) for _, start, end, _ in base)
         found = [(start, KINDS.index(kind), kind, end) for kind, start, end, _ in base]
-        at, reached = 0, 0
-        for m in CANDIDATE.finditer(text):
-            while at < len(taken) and taken[at][0] < m.end():
-                reached = max(reached, taken[at][1])
-                at += 1
-            if m.start() >= reached and self.log_odds(m[0]) >= LEAST_LOG_ODDS:
+        for m in _apart(CANDIDATE, text, base):
+            if self.log_odds(m[0]) >= LEAST_LOG_ODDS:
                 found.append((m.start(), len(KINDS), INFERRED, m.end()))
         return [(start, kind, end) for start, _, kind, end in sorted(found)]
 
@@ -217,29 +238,37 @@ def fit_detector(docs: DataFrame) -> SecretDetector:
 
     All texts are searched; ``MAX_EXAMPLES`` different credentials of each kind,
     chosen by a hash, are learnt from. Kinds without examples have no automaton;
-    without any, only the patterns count.
+    without any, only the patterns count. The statistics of ordinary tokens are
+    those of all such tokens in all texts.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = set()
+            rows, tokens, pairs = set(), Counter(), Counter()
             for text in batch.column(0).to_pylist():
                 spans = pattern_spans(text)
                 rows.update((kind, value) for kind, _, _, value in spans if len(value) <= MAX_EXAMPLE_CHARS)
-                token = ORDINARY.search(text)
-                if token and len(token[0]) <= MAX_EXAMPLE_CHARS and not any(s < token.end() and token.start() < e for _, s, e, _ in spans):
-                    rows.add((ORDINARY_KIND, token[0]))
-            kinds, values = zip(*rows, strict=True) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], names=["kind", "value"])
-
-    found = docs.where(F.length("text") > 0).select("text").mapInArrow(examples, "kind string, value string").distinct()
+                tokens.update([m[0] for m in _apart(ORDINARY, text, spans)] if spans else ORDINARY.findall(text))
+                if len(tokens) > TOKENS_AT_ONCE:
+                    pairs += symbol_pairs(tokens)
+                    tokens.clear()
+            pairs += symbol_pairs(tokens)
+            counted = [(kind, value, 1) for kind, value in rows] + [(ORDINARY_KIND, pair, n) for pair, n in pairs.items()]
+            columns = zip(*counted, strict=True) if counted else ((), (), ())
+            kinds = (pa.string(), pa.string(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["kind", "value", "times"])
+
+    searched = docs.where(F.length("text") > 0).select("text").mapInArrow(examples, "kind string, value string, times long")
+    found = searched.groupBy("kind", "value").agg(F.sum("times").alias("times"))
     chosen = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    by_kind = defaultdict(list)
-    # The window keeps no more than the examples wanted of each task's rows.
+    by_kind, pairs = defaultdict(list), {}
+    # The window keeps no more than the examples wanted of each task's rows. There are far fewer pairs of symbols.
     for r in found.withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= MAX_EXAMPLES).collect():
-        by_kind[r["kind"]].append(r["value"])
-    ordinary = OrdinaryTokens.fitted(sorted(by_kind.pop(ORDINARY_KIND, [])))
-    return SecretDetector([infer_automaton(by_kind[kind]) for kind in sorted(by_kind)], ordinary)
+        if r["kind"] == ORDINARY_KIND:
+            pairs[r["value"]] = r["times"]
+        else:
+            by_kind[r["kind"]].append(r["value"])
+    return SecretDetector([infer_automaton(by_kind[kind]) for kind in sorted(by_kind)], OrdinaryTokens.fitted(pairs))
 
 
 def _with_column(docs: DataFrame, detector: SecretDetector, name: str, kind: pa.DataType, ddl: str, value: Callable) -> DataFrame:

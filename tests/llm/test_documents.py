@@ -182,6 +182,15 @@ def test_inferred_formats_and_redaction(spark):
     assert automaton.log_likelihood(keys[0]) > automaton.log_likelihood("Z" * 40)
 
 
+def test_all_ordinary_tokens_count(spark):
+    # Tokens made up for the test; those with digits never come first.
+    rows = [(i, f"ordinary{'xyz'[i % 3]} words, item{i:06d} and item{i:06d}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pairs = fit_detector(docs).ordinary.pairs
+    # Six digits in each of 6,000 tokens: five steps to a digit, one to the end.
+    assert pairs["0"] == {"0": 30000 / 36020, "$": 6000 / 36020}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert similar_documents(none).count() == 0
