@@ -1,4 +1,4 @@
-"""Gapless numbers within groups of any size."""
+"""Gapless numbers within groups of any size, in any order or in a given one."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveylake.llm.lineage import cut
+
 #: Rows of one group that one sort handles together, on average.
 ROWS_PER_BUCKET = 1000
 
@@ -38,3 +40,21 @@ def number_within(df: DataFrame, group: str, order: Sequence[str], rows: int, to
         .withColumn(to, F.col("_first") + F.col("_own"))
         .drop("_group", "_bucket", "_own", "_first")
     )
+
+
+def ordered_positions(df: DataFrame, group: str, order: Sequence[str], to: str) -> DataFrame:
+    """Adds column ``to``: 0, 1, 2, … within each value of ``group``, in the order of ``order``.
+
+    Rows are dealt out by ranges of both, so a large group lies in several
+    partitions; a row's number is its place in its partition plus the sizes of
+    the group's earlier parts. ``group`` must not be null; null comes first in
+    ``order``. ``df`` is read several times, so it should be cheap to read.
+    """
+    keys = [F.col(c) for c in (group, *order)]
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # Read back, a row keeps its partition and its place there.
+    ranged = cut(ranged.withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", F.spark_partition_id()))
+    parts = ranged.groupBy(group, "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(group, "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return ranged.join(parts, [group, "_part"]).withColumn(to, F.col("_row") + F.col("_shift")).drop("_row", "_part", "_shift")
