@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.llm.decontamination import find_leaks
+from surveylake.llm.language_model import fit_language_model, score_texts
 from surveylake.llm.packing import pack, tokenized_pieces
 from surveylake.llm.quality_classifier import fit_quality, score_quality
 from surveylake.llm.quality_rules import apply_quality_rules, text_counts
@@ -32,6 +33,8 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 #: A text is predicted good from this score on.
 GOOD_SCORE = 0.5
+#: Words in the longest sequences that the language model knows.
+SEQUENCE_WORDS = 3
 
 
 def tokenizer_file() -> str:
@@ -134,3 +137,19 @@ def join_similar_documents(spark: SparkSession, source_root: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, source_root: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and the words that differ."""
     return find_leaks(read_table(spark, source_root, "documents"), read_table(spark, source_root, "benchmark"))
+
+
+def score_likelihood(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every document's log10 probability, under a model of those that are not held out."""
+    docs = read_table(spark, source_root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    model = fit_language_model(docs.where(~held_out), SEQUENCE_WORDS)
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
