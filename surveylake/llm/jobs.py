@@ -34,7 +34,7 @@ URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK,
 #: A text is predicted good from this score on.
 GOOD_SCORE = 0.5
 #: Words in the longest sequences that the language model knows.
-SEQUENCE_WORDS = 3
+SEQUENCE_WORDS = 2
 
 
 def tokenizer_file() -> str:

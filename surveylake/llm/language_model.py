@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from surveylake.llm.lineage import cut
 
 #: Characters of a block of texts, and of the texts behind one shard of the model, on average. A longer text is a block of its own.
 BLOCK_CHARS = SHARD_CHARS = 8_000_000
-#: Frequent words are found in so many texts; those with a larger share of all words there are spread over the shards.
+#: Frequent words are found in about so many texts; those with a larger share of all words there are spread over the shards.
 SAMPLED_TEXTS, FREQUENT = 2000, 0.01
 #: Steps of a stored probability or count, per power of ten. The last value stands for a sequence not seen.
 STEPS, UNSEEN = 28, 255
@@ -222,9 +223,9 @@ class LanguageModel:
     frequent: dict[int, tuple[int, float]]
 
 
-def _frequent_words(docs: DataFrame) -> np.ndarray:
+def _frequent_words(docs: DataFrame, rows: int) -> np.ndarray:
     """Words with a large share in a sample of texts. They only decide where counts are kept."""
-    sample = docs.orderBy(F.xxhash64("doc_id", F.length("text"))).limit(SAMPLED_TEXTS)
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(max(rows, 1))) < SAMPLED_TEXTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, digests, _ in _blocks(batches):
@@ -245,8 +246,8 @@ def fit_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
     alone. Without texts, all words are equally unlikely.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    frequent = _frequent_words(docs)
-    chars = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    rows, chars = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    frequent = _frequent_words(docs, rows)
     shards = 1 + chars // SHARD_CHARS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,10 +297,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         task = TaskContext.get().partitionId() << 32
         for k, (ids, digests, lengths) in enumerate(_blocks(batches)):
             words, at = _distinct(digests)
-            yield _rows([(task + k, ids.to_pylist(), lengths.tobytes(), words.tobytes(), at.astype(np.uint32).tobytes())], _BLOCK)
+            places = zstandard.compress(at.astype(np.uint32).tobytes())
+            yield _rows([(task + k, ids.to_pylist(), lengths.tobytes(), words.tobytes(), places)], _BLOCK)
 
     def block_of(row: dict) -> _Block:
-        digests = np.frombuffer(row["words"], "<u8")[np.frombuffer(row["places"], "<u4")]
+        digests = np.frombuffer(row["words"], "<u8")[np.frombuffer(zstandard.decompress(row["places"]), "<u4")]
         return _Block.of(digests, np.frombuffer(row["lengths"], "<i8"), order, shards, frequent)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
