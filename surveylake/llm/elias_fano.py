@@ -105,12 +105,16 @@ class EliasFano:
         low = values & np.uint64((1 << self.width) - 1)
         end = self._up_to(step)
         at = np.where(step > 0, self._up_to(np.maximum(step - 1, 0)), 0)
-        open_ = np.flatnonzero(at < end)
+        # The numbers with equal high bits are halved until the first that is not smaller is left.
+        left, right = at.copy(), end.copy()
+        open_ = np.flatnonzero(left < right)
         while len(open_):
-            smaller = self._low(at[open_]) < low[open_]
-            open_ = open_[smaller]
-            at[open_] += 1
-            open_ = open_[at[open_] < end[open_]]
+            middle = (left[open_] + right[open_]) >> 1
+            smaller = self._low(middle) < low[open_]
+            left[open_] = np.where(smaller, middle + 1, left[open_])
+            right[open_] = np.where(smaller, right[open_], middle)
+            open_ = open_[left[open_] < right[open_]]
+        at = left
         hit = (at < end) & (values >> np.uint64(self.width) <= np.uint64(self.top))
         hit[hit] = self._low(at[hit]) == low[hit]
         return np.where(hit, at, -1)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveylake.llm.decontamination import find_leaks
-from surveylake.llm.language_model import fit_language_model, score_texts
+from surveylake.llm.language_model import score_corpus
 from surveylake.llm.packing import pack, tokenized_pieces
 from surveylake.llm.quality_classifier import fit_quality, score_quality
 from surveylake.llm.quality_rules import apply_quality_rules, text_counts
@@ -141,10 +141,10 @@ def find_benchmark_leaks(spark: SparkSession, source_root: str) -> DataFrame:
 
 def score_likelihood(spark: SparkSession, source_root: str) -> DataFrame:
     """Every document's log10 probability, under a model of those that are not held out."""
-    docs = read_table(spark, source_root, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
-    model = fit_language_model(docs.where(~held_out), SEQUENCE_WORDS)
-    return score_texts(docs, model).select(
+    docs = read_table(spark, source_root, "documents").select("doc_id", "text", (~held_out).alias("learnt"))
+    scores, model = score_corpus(docs, "learnt", SEQUENCE_WORDS)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

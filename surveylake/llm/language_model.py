@@ -98,7 +98,7 @@ class Trie:
         """Where each word is, how often it was seen, and what its followers leave, as a share."""
         at = self.words.find(words)
         seen = at >= 0
-        counts, rest = np.zeros(len(at), dtype=np.int64), np.ones(len(at), dtype=np.float32)
+        counts, rest = np.zeros(len(at), dtype=np.int64), np.ones(len(at))
         counts[seen] = self.counts[at[seen]]
         rest[seen] = self._rest(0, at[seen], counts[seen])
         return at, counts, rest
@@ -178,11 +178,11 @@ class _Block:
         ends = np.append(0, np.cumsum(sizes))
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             own = slice(int(ends[a]), int(ends[b]))
-            yield int(self.shard[a]), self.words[a:b].tobytes(), sizes[a:b].astype(np.uint32).tobytes(), [c[own].tobytes() for c in self.columns], own
+            yield int(self.shard[a]), self.words[a:b].tobytes(), _squeeze(sizes[a:b].astype(np.uint32)), [c[own].tobytes() for c in self.columns], own
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Ids, digests with marks, and numbers of words of so many texts at a time."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray, list]]:
+    """Ids, digests with marks, numbers of words, and the third column of so many texts at a time."""
     for batch in batches:
         chars = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0), dtype=np.int64))
         edges = np.flatnonzero(np.diff(chars // BLOCK_CHARS, prepend=-1))
@@ -191,7 +191,17 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
             first = np.cumsum(lengths) - lengths
             # Each text's end goes before the next one's start.
             places = np.stack([first, first + lengths], axis=1).ravel()
-            yield batch.column(0)[a:b], np.insert(digests, places, np.tile(np.array([START, END], dtype=np.uint64), len(lengths))), lengths
+            marked = np.insert(digests, places, np.tile(np.array([START, END], dtype=np.uint64), len(lengths)))
+            own = batch.slice(a, b - a)
+            yield own.column(0).to_pylist(), marked, lengths, own.column(own.num_columns - 1).to_pylist()
+
+
+def _squeeze(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.tobytes(), 1)
+
+
+def _unsqueeze(data: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
 
 
 _TO_SHARD = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("words", pa.binary()), ("sizes", pa.binary()), ("columns", pa.list_(pa.binary())), ("times", pa.binary())])
@@ -203,32 +213,72 @@ def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _read_request(row: dict) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    return np.frombuffer(row["words"], "<u8"), np.frombuffer(row["sizes"], "<u4"), [np.frombuffer(c, "<u4") for c in row["columns"]]
+    return np.frombuffer(row["words"], "<u8"), _unsqueeze(row["sizes"], "<u4"), [np.frombuffer(c, "<u4") for c in row["columns"]]
 
 
-@dataclass
-class LanguageModel:
-    """A model of texts.
+def _trie_of(requests: list[dict], order: int) -> bytes:
+    """A shard's trie from all blocks' sequences and how often each was seen there."""
+    parts = [(*_read_request(r), _unsqueeze(r["times"], "<u4")) for r in requests]
+    times = np.concatenate([p[3] for p in parts])
+    paths = [np.concatenate([np.repeat(words, sizes) for words, sizes, *_ in parts])]
+    paths += [np.concatenate([columns[k] for _, _, columns, _ in parts]) for k in range(order - 1)]
+    return Trie.build([p[times > 0] for p in paths], times[times > 0])
 
-    ``table`` has a row per shard with its trie; the rest is small: the number of
-    words seen, ends of texts included, that of different ones, and for every
-    frequent word its count and what its followers leave.
-    """
 
-    table: DataFrame
+#: What is known of a shard besides its trie: words seen, different ones but for the frequent, and those.
+_FACTS = "tokens long, types long, frequent array<struct<word: long, n: long, left: double>>"
+_BUILT = pa.schema(
+    [
+        ("shard", pa.int64()), ("trie", pa.binary()), ("tokens", pa.int64()), ("types", pa.int64()),
+        ("frequent", pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64()), ("left", pa.float64())]))),
+    ]
+)
+
+
+def _facts(trie: Trie, frequent: np.ndarray) -> dict:
+    _, counts, rest = trie.find_words(frequent)
+    known = [
+        {"word": w, "n": n, "left": n * r}
+        for w, n, r in zip(frequent.view(np.int64).tolist(), counts.tolist(), rest.tolist(), strict=True)
+        if n
+    ]
+    return {"tokens": int(trie.counts.sum()), "types": len(trie.counts) - len(known), "frequent": known}
+
+
+@dataclass
+class Totals:
+    """The number of words seen, ends of texts included, that of different ones, and
+    for every frequent word its count and what its followers leave."""
+
     order: int
-    shards: int
     tokens: int
     types: int
     frequent: dict[int, tuple[int, float]]
 
 
+def _totals(facts: DataFrame, order: int, frequent: np.ndarray) -> Totals:
+    tokens, types = facts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
+    spread = facts.select(F.inline("frequent")).groupBy("word").agg(F.sum("n").alias("n"), F.sum("left").alias("left")).collect()
+    known = {r.word & 0xFFFFFFFFFFFFFFFF: (r.n, r.left / r.n) for r in spread}
+    known |= {w: (0, 1.0) for w in frequent.tolist() if w not in known}
+    return Totals(order, tokens, types + len(spread), known)
+
+
+@dataclass
+class LanguageModel:
+    """A model of texts: ``table`` has a row per shard with its trie."""
+
+    table: DataFrame
+    shards: int
+    totals: Totals
+
+
 def _frequent_words(docs: DataFrame, rows: int) -> np.ndarray:
     """Words with a large share in a sample of texts. They only decide where counts are kept."""
     sample = docs.where(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(max(rows, 1))) < SAMPLED_TEXTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, digests, _ in _blocks(batches):
+        for _, digests, *_ in _blocks(batches):
             words, at = _distinct(digests)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(np.bincount(at))], ["word", "n"])
 
@@ -238,6 +288,12 @@ def _frequent_words(docs: DataFrame, rows: int) -> np.ndarray:
     return np.array([r.word for r in rows], dtype=np.int64).view(np.uint64)
 
 
+def _layout(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """Words to spread over the shards, and the number of shards."""
+    rows, chars = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    return _frequent_words(docs, rows), 1 + chars // SHARD_CHARS
+
+
 def fit_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
     """Counts all sequences of up to ``order`` words in all texts and keeps them as tries.
 
@@ -246,41 +302,91 @@ def fit_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
     alone. Without texts, all words are equally unlikely.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    rows, chars = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    frequent = _frequent_words(docs, rows)
-    shards = 1 + chars // SHARD_CHARS
+    frequent, shards = _layout(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, digests, lengths in _blocks(batches):
+        for _, digests, lengths, _ in _blocks(batches):
             block = _Block.of(digests, lengths, order, shards, frequent)
             times = np.bincount(block.path).astype(np.uint32)
-            yield _rows([(s, None, words, sizes, columns, times[own].tobytes()) for s, words, sizes, columns, own in block.requests()], _TO_SHARD)
-
-    out = pa.schema([("shard", pa.int64()), ("trie", pa.binary()), ("tokens", pa.int64()), ("types", pa.int64()), ("frequent", pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64()), ("left", pa.float64())])))])
+            yield _rows([(s, None, words, sizes, columns, _squeeze(times[own])) for s, words, sizes, columns, own in block.requests()], _TO_SHARD)
 
     def build(rows: pa.Table) -> pa.Table:
-        parts = [(*_read_request(r), np.frombuffer(r["times"], "<u4")) for r in rows.to_pylist()]
-        paths = [np.concatenate([np.repeat(words, sizes) for words, sizes, *_ in parts])]
-        paths += [np.concatenate([columns[k] for _, _, columns, _ in parts]) for k in range(order - 1)]
-        trie = Trie.build(paths, np.concatenate([p[3] for p in parts]))
-        read = Trie(trie)
-        at, counts, rest = read.find_words(frequent)
-        known = [{"word": w, "n": n, "left": n * r} for w, n, r in zip(frequent.view(np.int64).tolist(), counts.tolist(), rest.tolist(), strict=True) if n]
-        row = {"shard": rows["shard"][0].as_py(), "trie": trie, "tokens": int(read.counts.sum()), "types": len(read.counts) - len(known), "frequent": known}
-        return pa.Table.from_pylist([row], out)
+        requests = rows.to_pylist()
+        trie = _trie_of(requests, order)
+        return pa.Table.from_pylist([{"shard": requests[0]["shard"], "trie": trie, **_facts(Trie(trie), frequent)}], _BUILT)
 
     counted = docs.mapInArrow(count, _TO_SHARD_SQL)
-    table = cut(counted.groupBy("shard").applyInArrow(build, "shard long, trie binary, tokens long, types long, frequent array<struct<word: long, n: long, left: double>>"))
-    totals = table.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
-    spread = table.select(F.inline("frequent")).groupBy("word").agg(F.sum("n").alias("n"), F.sum("left").alias("left")).collect()
-    known = {r.word & 0xFFFFFFFFFFFFFFFF: (r.n, r.left / r.n) for r in spread}
-    known |= {w: (0, 1.0) for w in frequent.tolist() if w not in known}
-    return LanguageModel(table.select("shard", "trie"), order, shards, totals[0], totals[1] + len(spread), known)
+    table = cut(counted.groupBy("shard").applyInArrow(build, f"shard long, trie binary, {_FACTS}"))
+    return LanguageModel(table.select("shard", "trie"), shards, _totals(table, order, frequent))
+
+
+_ANSWER = pa.schema(
+    [("block", pa.int64()), ("shard", pa.int64()), ("counts", pa.binary()), ("rest", pa.binary()), ("codes", pa.list_(pa.binary()))]
+)
+_ANSWER_SQL = "block long, shard long, counts binary, rest binary, codes array<binary>"
+_BLOCK = pa.schema(
+    [("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("learnt", pa.list_(pa.bool_())), ("lengths", pa.binary()), ("words", pa.binary()), ("places", pa.binary())]
+)
+_BLOCK_SQL = "block long, doc_ids array<long>, learnt array<boolean>, lengths binary, words binary, places binary"
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-_ANSWER = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("counts", pa.binary()), ("rest", pa.binary()), ("codes", pa.list_(pa.binary()))])
-_BLOCK = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.binary()), ("words", pa.binary()), ("places", pa.binary())])
-SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+def _kept_blocks(docs: DataFrame) -> DataFrame:
+    """The blocks of texts with ``doc_id``, ``text`` and ``learnt``, kept so that answers find them again."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
+        for k, (ids, digests, lengths, learnt) in enumerate(_blocks(batches)):
+            words, at = _distinct(digests)
+            yield _rows([(task + k, ids, learnt, lengths.tobytes(), words.tobytes(), _squeeze(at.astype(np.uint32)))], _BLOCK)
+
+    return cut(docs.mapInArrow(read, _BLOCK_SQL))
+
+
+def _requests(blocks: DataFrame, order: int, shards: int, frequent: np.ndarray) -> DataFrame:
+    """What every block asks every shard, and how often its learnt texts have each sequence."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            block = _block_of(row, order, shards, frequent)
+            of_place = np.repeat(np.array(row["learnt"], dtype=bool), block.lengths + 1)
+            times = np.bincount(block.path, of_place).astype(np.uint32)
+            for shard, words, sizes, columns, own in block.requests():
+                yield _rows([(shard, row["block"], words, sizes, columns, _squeeze(times[own]))], _TO_SHARD)
+
+    return blocks.mapInArrow(ask, _TO_SHARD_SQL)
+
+
+def _block_of(row: dict, order: int, shards: int, frequent: np.ndarray) -> _Block:
+    digests = np.frombuffer(row["words"], "<u8")[_unsqueeze(row["places"], "<u4")]
+    return _Block.of(digests, np.frombuffer(row["lengths"], "<i8"), order, shards, frequent)
+
+
+def _answer(trie: Trie, request: dict) -> tuple:
+    words, sizes, columns = _read_request(request)
+    at, counts, rest = trie.find_words(words)
+    codes = [c.tobytes() for c in trie.walk(np.repeat(at, sizes), columns)]
+    return request["block"], request["shard"], _squeeze(counts), _squeeze(_codes(1 / rest)), codes
+
+
+def _put_together(blocks: DataFrame, answers: DataFrame, shards: int, totals: Totals) -> DataFrame:
+    """Every block meets the answers to it."""
+    frequent = np.array(sorted(totals.frequent), dtype=np.uint64)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, answers = None, []
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            if row["shard"] is not None:
+                answers.append(row)
+                continue
+            if block:
+                yield _scored(block["doc_ids"], _block_of(block, totals.order, shards, frequent), answers, totals)
+            block, answers = row, []
+        if block:
+            yield _scored(block["doc_ids"], _block_of(block, totals.order, shards, frequent), answers, totals)
+
+    joined = blocks.drop("learnt").unionByName(answers, allowMissingColumns=True)
+    return joined.repartition("block").sortWithinPartitions("block", F.col("shard").asc_nulls_first()).mapInArrow(score, SCORES)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -291,73 +397,61 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the log10 probability by single words alone, and by the whole model. Repeated
     rows are scored each; no texts give no rows.
     """
-    order, shards, frequent = model.order, model.shards, np.array(sorted(model.frequent), dtype=np.uint64)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId() << 32
-        for k, (ids, digests, lengths) in enumerate(_blocks(batches)):
-            words, at = _distinct(digests)
-            places = zstandard.compress(at.astype(np.uint32).tobytes())
-            yield _rows([(task + k, ids.to_pylist(), lengths.tobytes(), words.tobytes(), places)], _BLOCK)
-
-    def block_of(row: dict) -> _Block:
-        digests = np.frombuffer(row["words"], "<u8")[np.frombuffer(zstandard.decompress(row["places"]), "<u4")]
-        return _Block.of(digests, np.frombuffer(row["lengths"], "<i8"), order, shards, frequent)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield _rows([(s, row["block"], words, sizes, columns, None) for s, words, sizes, columns, _ in block_of(row).requests()], _TO_SHARD)
+    order, frequent = model.totals.order, np.array(sorted(model.totals.frequent), dtype=np.uint64)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A shard's trie comes before the requests to it; a shard without one has seen nothing.
         shard, trie = None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                if row["trie"].is_valid:
-                    shard, trie = row["shard"].as_py(), Trie(row["trie"].as_buffer())
-                    continue
-                asked = {name: value.as_py() for name, value in row.items()}
-                if asked["shard"] != shard:
-                    shard, trie = asked["shard"], Trie(Trie.build([np.zeros(0, np.uint64), *[np.zeros(0, np.uint64)] * (order - 1)], np.zeros(0)))
-                words, sizes, columns = _read_request(asked)
-                at, counts, rest = trie.find_words(words)
-                codes = [c.tobytes() for c in trie.walk(np.repeat(at, sizes), columns)]
-                yield _rows([(asked["block"], shard, counts.tobytes(), rest.tobytes(), codes)], _ANSWER)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, block, answers = None, None, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["shard"] is not None:
-                    answers.append(row)
+                row = batch.slice(i, 1)
+                if row["trie"][0].is_valid:
+                    shard, trie = row["shard"][0].as_py(), Trie(row["trie"][0].as_buffer())
                     continue
-                if block is not None:
-                    yield _scored(ids, block, answers, model_facts)
-                ids, block, answers = row["doc_ids"], block_of(row), []
-        if block is not None:
-            yield _scored(ids, block, answers, model_facts)
-
-    model_facts = (order, model.tokens, model.types, model.frequent)
-    blocks = cut(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "block long, doc_ids array<long>, lengths binary, words binary, places binary"))
-    asked = blocks.mapInArrow(ask, _TO_SHARD_SQL).drop("times")
+                request = row.to_pylist()[0]
+                if request["shard"] != shard:
+                    none = np.zeros(0, dtype=np.uint64)
+                    shard, trie = request["shard"], Trie(Trie.build([none] * order, none))
+                yield _rows([_answer(trie, request)], _ANSWER)
+
+    blocks = _kept_blocks(docs.select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("learnt")))
+    asked = _requests(blocks, order, model.shards, frequent).drop("times")
     both = model.table.unionByName(asked, allowMissingColumns=True)
-    answered = both.repartition("shard").sortWithinPartitions("shard", F.col("trie").isNull()).mapInArrow(
-        answer, "block long, shard long, counts binary, rest binary, codes array<binary>"
-    )
-    joined = blocks.unionByName(answered, allowMissingColumns=True)
-    return joined.repartition("block").sortWithinPartitions("block", F.col("shard").asc_nulls_first()).mapInArrow(score, SCORES)
+    answers = both.repartition("shard").sortWithinPartitions("shard", F.col("trie").isNull()).mapInArrow(answer, _ANSWER_SQL)
+    return _put_together(blocks, answers, model.shards, model.totals)
+
+
+def score_corpus(docs: DataFrame, learnt: str, order: int = 2) -> tuple[DataFrame, Totals]:
+    """What ``fit_language_model`` on the texts where column ``learnt`` is true and
+    ``score_texts`` on all of them give, and the model's totals.
+
+    Texts are read once, and the shards answer while they have their counts at hand.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col(learnt), F.lit(False)).alias("learnt"))
+    frequent, shards = _layout(docs)
+
+    def build_and_answer(rows: pa.Table) -> pa.Table:
+        requests = rows.to_pylist()
+        trie = Trie(_trie_of(requests, order))
+        answers = pa.Table.from_batches([_rows([_answer(trie, r)], _ANSWER) for r in requests])
+        facts = pa.Table.from_pylist([_facts(trie, frequent)], pa.schema(list(_BUILT)[2:]))
+        return pa.concat_tables([answers, facts], promote_options="default")
+
+    blocks = _kept_blocks(docs)
+    answers = cut(_requests(blocks, order, shards, frequent).groupBy("shard").applyInArrow(build_and_answer, f"{_ANSWER_SQL}, {_FACTS}"))
+    totals = _totals(answers.where("block is null"), order, frequent)
+    answers = answers.where("block is not null").select("block", "shard", "counts", "rest", "codes")
+    return _put_together(blocks, answers, shards, totals), totals
 
 
-def _scored(ids: list, block: _Block, answers: list[dict], facts: tuple) -> pa.RecordBatch:
+def _scored(ids: list, block: _Block, answers: list[dict], totals: Totals) -> pa.RecordBatch:
     """Puts the shards' answers, in their order, together with the texts of a block."""
-    order, tokens, types, frequent = facts
-    counts = np.concatenate([np.frombuffer(a["counts"], "<i8") for a in answers])
-    rest = np.concatenate([np.frombuffer(a["rest"], "<f4") for a in answers]).astype(float)
+    order = totals.order
+    counts = np.concatenate([_unsqueeze(a["counts"], "<i8") for a in answers])
+    rest = _values(np.concatenate([_unsqueeze(a["rest"], "u1") for a in answers]), -1)
     codes = [np.concatenate([np.frombuffer(a["codes"][k], "u1") for a in answers]) for k in range(2 * order - 3)]
     part = np.ones(len(counts))
-    for word, (n, left) in frequent.items():
+    for word, (n, left) in totals.frequent.items():
         # Of a frequent word, a shard only knows the part followed by its own words.
         own = block.words == np.uint64(word)
         part[own], counts[own], rest[own] = counts[own] / max(n, 1), n, left
@@ -369,7 +463,7 @@ def _scored(ids: list, block: _Block, answers: list[dict], facts: tuple) -> pa.R
     seen = np.zeros(len(block.digests), dtype=np.int64)
     seen[block.begins] = counts[group]
     seen[starts + block.lengths + 1] = seen[starts]
-    single = (seen + 1) / (tokens + types + 1)
+    single = (seen + 1) / (totals.tokens + totals.types + 1)
     known, base, whole = seen > 0, np.log10(single), single.copy()
     place_rest, place_codes = np.ones(len(seen)), []
     place_rest[block.begins] = rest[group]

@@ -86,7 +86,7 @@ def test_shards_and_blocks_do_not_change_counts(spark, monkeypatch):
     monkeypatch.setattr(LM, "SHARD_CHARS", 3000)
     model = LM.fit_language_model(docs)
     after = {r.doc_id: r for r in LM.score_texts(docs, model).collect()}
-    assert model.shards > 5 and (model.tokens, model.types) == (whole.tokens, whole.types)
+    assert model.shards > 5 and (model.totals.tokens, model.totals.types) == (whole.totals.tokens, whole.totals.types)
     for i, r in before.items():
         assert (after[i].n_tokens, after[i].n_known) == (r.n_tokens, r.n_known)
         assert after[i].base_score == pytest.approx(r.base_score)
@@ -94,6 +94,17 @@ def test_shards_and_blocks_do_not_change_counts(spark, monkeypatch):
         assert after[i].score == pytest.approx(r.score, rel=0.1, abs=0.5)
 
 
+def test_learning_and_scoring_at_once_gives_the_same(spark):
+    rows = [(i, t, i % 3 != 1) for i, t in enumerate(TEXTS)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learnt boolean")
+    both, totals = LM.score_corpus(docs, "learnt", 3)
+    model = LM.fit_language_model(docs.where("learnt"), 3)
+    apart = {r.doc_id: r for r in LM.score_texts(docs, model).collect()}
+    assert (totals.tokens, totals.types) == (model.totals.tokens, model.totals.types)
+    for r in both.collect():
+        assert r == pytest.approx(apart[r.doc_id])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = LM.fit_language_model(none)
