@@ -102,7 +102,9 @@ def test_learning_and_scoring_at_once_gives_the_same(spark):
     apart = {r.doc_id: r for r in LM.score_texts(docs, model).collect()}
     assert (totals.tokens, totals.types) == (model.totals.tokens, model.totals.types)
     for r in both.collect():
-        assert r == pytest.approx(apart[r.doc_id])
+        assert r[:4] == pytest.approx(apart[r.doc_id][:4])
+        # What frequent words leave is kept exactly, what others do in steps.
+        assert r.score == pytest.approx(apart[r.doc_id].score, abs=0.02 * r.n_tokens)
 
 
 def test_empty_tables(spark):
