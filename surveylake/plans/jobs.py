@@ -22,10 +22,11 @@ from surveylake.plans import editions as ED
 from surveylake.plans import extended as X
 from surveylake.plans import models as M
 from surveylake.plans import pulse as P
+from surveylake.plans import unified_table as U
 from surveylake.streaming import answer_log as AL
 from surveylake.plans.editions import unified_view
 from surveylake.session import job_root
-from surveylake.sources.catalog import catalog_table as register_table
+from surveylake.sources.catalog import register_partitions
 from surveylake.sources.catalog import sql_view as register_view
 from surveylake.sources.parquet import parquet_scan, parquet_sink, partitioned_scan, partitioned_sink
 from surveylake.sources.tables import QUESTIONS_SCHEMA, read_column_map, read_table, table_path
@@ -204,35 +205,28 @@ def ingest_editions(spark: SparkSession, source_root: str) -> DataFrame:
     return ED.ingest_editions(spark, source_root, f"{root}/cleaned")
 
 
-def _landed_unified(spark: SparkSession, source_root: str, job: str) -> tuple[str, DataFrame]:
-    root = job_root(spark, job, source_root)
-    ED.ingest_editions(spark, source_root, f"{root}/cleaned")
-    unified = ED.harmonize_editions(spark, source_root, f"{root}/cleaned", f"{root}/unified")
-    return root, unified
-
-
 def harmonize_editions(spark: SparkSession, source_root: str) -> DataFrame:
-    """Land, harmonise and write the unified table; returns it read back."""
-    return _landed_unified(spark, source_root, "harmonize_editions")[1]
+    """Bring the stored unified table up to date and return its rows."""
+    return U.stored_rows(*U.bring_up_to_date(spark, source_root))
 
 
 def refresh_one_edition(spark: SparkSession, source_root: str, edition: str = "2024") -> DataFrame:
-    """Build the unified table, then re-land one edition and replace only its partition."""
-    root, _ = _landed_unified(spark, source_root, "refresh_one_edition")
-    return ED.refresh_edition(spark, source_root, f"{root}/cleaned", f"{root}/unified", edition)
+    """Land one edition again and replace only its part of the unified table."""
+    return U.stored_rows(*U.bring_up_to_date(spark, source_root, again=[edition]))
 
 
 def publish_report(spark: SparkSession, source_root: str) -> DataFrame:
-    """Land and harmonise the editions, then publish the twelve chart results."""
-    root, unified = _landed_unified(spark, source_root, "publish_report")
-    return R.publish_report(spark, unified, f"{root}/report")
+    """Publish the twelve chart results over the stored unified table."""
+    unified = U.stored_rows(*U.bring_up_to_date(spark, source_root))
+    return R.publish_report(spark, unified, job_root(spark, "publish_report", source_root) + "/report")
 
 
 def catalog_table(spark: SparkSession, source_root: str) -> DataFrame:
-    """Register the written unified table by name and count its rows per edition."""
-    root, _ = _landed_unified(spark, source_root, "catalog_table")
-    table = register_table(spark, UNIFIED_TABLE_NAME, f"{root}/unified")
-    return table.groupBy("edition").agg(F.count(F.lit(1)).alias("rows"))
+    """Register the stored unified table by name and count its rows per edition."""
+    table, version, editions = U.bring_up_to_date(spark, source_root)
+    folders = {e: version.parts[U.edition_part(e)]["folder"] for e in editions}
+    named = register_partitions(spark, UNIFIED_TABLE_NAME, table.root, folders)
+    return named.groupBy("edition").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # Example of an exploration query with a CTE over the registered view.
@@ -460,11 +454,9 @@ def pulse_wide_responses(spark: SparkSession, source_root: str) -> DataFrame:
 
 def append_pulse_to_unified(spark: SparkSession, source_root: str) -> DataFrame:
     """Add the submitted pulse responses to the unified table as their own edition."""
-    root, _ = _landed_unified(spark, source_root, "append_pulse_to_unified")
-    pulse_rows = P.pulse_as_unified(pulse_wide_responses(spark, source_root))
-    partitioned_sink(pulse_rows, f"{root}/unified", "edition", replace="present")
-    unified = partitioned_scan(spark, f"{root}/unified")
-    return unified.where(F.col("edition") == F.lit(P.PULSE_EDITION)).select(*UNIFIED_NAMES)
+    table = U.bring_up_to_date(spark, source_root)[0]
+    part = U.write_edition(table, P.PULSE_EDITION, P.pulse_as_unified(pulse_wide_responses(spark, source_root)))
+    return U.stored_rows(table, table.commit(lambda parts: parts | part), [P.PULSE_EDITION])
 
 
 def pulse_completion_funnel(spark: SparkSession, source_root: str) -> DataFrame:
