@@ -35,7 +35,7 @@ ROUNDS = 20
 #: How strongly prices follow the share of a length covered so far.
 LEARNING_RATE = 0.5
 #: Texts encoded together, which bounds a worker's memory.
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 1024
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 

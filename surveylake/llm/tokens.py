@@ -7,13 +7,13 @@ from array import array
 from functools import lru_cache
 
 #: Words and stems a worker remembers. Frequent ones come early, so they stay.
-MAX_WORDS, MAX_STEMS = 60_000, 100_000
+MAX_WORDS, MAX_STEMS = 120_000, 400_000
 #: Longer words are never remembered.
 MAX_WORD_CHARS = 40
 #: Separators on which a tokenizer's white space and Python's differ.
 _UNSURE = "\x1c\x1d\x1e\x1f"
-#: Letters below are precomposed and have one lower case in every Unicode version.
-_LATIN_END = "\u0250"
+#: Letters below are precomposed and have one lower case in every Unicode version, but for one that becomes two.
+_LATIN_END, _TWO = "\u0250", "\u0130"
 
 
 class WordTokenizer:
@@ -44,7 +44,7 @@ class WordTokenizer:
         stems, others = [], []
         for w in words:
             stem = w.rstrip(".,")
-            if stem.isalpha() and max(stem) < _LATIN_END:
+            if stem.isalpha() and (stem.isascii() or (max(stem) < _LATIN_END and _TWO not in stem)):
                 stems.append((w, stem.lower(), w[len(stem) :]))
             else:
                 others.append(w)
@@ -52,10 +52,11 @@ class WordTokenizer:
         known = self._stems
         missing = list({s for _, s, _ in stems if s not in known})
         new = dict(zip(missing, self._encoded(self._merges, missing), strict=True))
-        ends = list({end for _, _, end in stems})
-        end_ids = dict(zip(ends, self._encoded(self._tokenizer, ends), strict=True))
+        ends = {end for _, _, end in stems if end}
+        end_ids = dict(zip(ends, self._encoded(self._tokenizer, list(ends)), strict=True))
         for w, stem, end in stems:
-            found[w] = (known[stem] if stem in known else new[stem]) + end_ids[end]
+            ids = known[stem] if stem in known else new[stem]
+            found[w] = ids + end_ids[end] if end else ids
         if len(known) < MAX_STEMS:
             known.update((s, x) for s, x in new.items() if len(s) <= MAX_WORD_CHARS)
         return found

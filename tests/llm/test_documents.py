@@ -197,3 +197,18 @@ def test_empty_tables(spark, docs):
     assert pack(tokenized_pieces(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 64), 64).count() == 0
     assert find_leaks(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert redact_secrets(none, fit_detector(none)).count() == 0
+
+
+def test_words_of_all_letters_get_the_tokenizers_ids():
+    """Every letter inside a word, alone, doubled and before punctuation."""
+    from tokenizers import Tokenizer
+
+    from surveylake.llm.jobs import tokenizer_file
+    from surveylake.llm.tokens import WordTokenizer
+
+    letters = [chr(c) for c in range(0x20, 0x2500) if chr(c).isalpha()]
+    texts = [f"{c} Ab{c}cd {c}{c}. x{c.upper()}," for c in letters]
+    plain = Tokenizer.from_file(tokenizer_file())
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    got = WordTokenizer(tokenizer_file()).encode(texts)
+    assert [list(memoryview(b).cast("I")) for b in got] == expected
