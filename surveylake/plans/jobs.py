@@ -435,7 +435,7 @@ def quarantine_answer_events(spark: SparkSession, source_root: str) -> DataFrame
 
 def latest_answers(spark: SparkSession, source_root: str) -> DataFrame:
     """Keep the current-answers table merged by the streaming job; returns its current answers."""
-    root = job_root(spark, "latest_answers", source_root)
+    root = job_root(spark, "current_answers", source_root)
     query = AL.start_current_answers(
         spark,
         questions=_questions(spark, source_root),
@@ -446,6 +446,24 @@ def latest_answers(spark: SparkSession, source_root: str) -> DataFrame:
     return AL.read_current_answers(spark, f"{root}/current")
 
 
+def answer_history(spark: SparkSession, source_root: str) -> DataFrame:
+    """Keep every answer that was ever current with the streaming job; returns each with its time span."""
+    root = job_root(spark, "answer_history", source_root)
+    query = AL.start_answer_history(
+        spark, questions=_questions(spark, source_root), path=f"{root}/history", **_log_source(spark, source_root, root)
+    )
+    query.awaitTermination()
+    return AL.read_answer_history(spark, f"{root}/history")
+
+
+def pulse_results_over_time(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every choice's share of the pulse's answers as it stood at the end of each day."""
+    changes = _valid(spark, source_root).where(F.col("action").isin(AL.ANSWER, AL.CLEAR))
+    # One row per calendar day of the pulse.
+    days = [r.day for r in changes.select(AL.received_date(F.col("received_at")).alias("day")).distinct().collect()]
+    return P.results_over_time(answer_history(spark, source_root), days, _questions(spark, source_root))
+
+
 def pulse_wide_responses(spark: SparkSession, source_root: str) -> DataFrame:
     """One row per pulse respondent with a column per question."""
     valid = _valid(spark, source_root)

@@ -9,6 +9,8 @@ of the events is reduced inside each task before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from surveylake.functions.time import hour_of, seconds_between
 from surveylake.operators.choices import distinct_choices
 from surveylake.operators.rank import top_k
 from surveylake.plans.analyses import latest
-from surveylake.streaming.answer_log import ANSWER, START, SUBMIT, dedupe_events
+from surveylake.streaming.answer_log import ANSWER, START, SUBMIT, dedupe_events, received_date
 
 PULSE_EDITION = "pulse_2026"
 
@@ -234,6 +236,33 @@ def answer_counts(current: DataFrame, questions: DataFrame) -> DataFrame:
     )
 
 
+def results_over_time(spans: DataFrame, days: list[dt.date], questions: DataFrame) -> DataFrame:
+    """Respondents per choice, and their share of those who answered, as of the end of each of ``days``.
+
+    ``spans`` says from when up to when each answer was current. An answer counts
+    from the day it came to the day before it was replaced, so only its first and
+    last day are added up, and the sums run on over the days.
+    """
+    lasting = spans.where(F.col("answer").isNotNull()).select(
+        "question_code", "answer", received_date(F.col("valid_from")).alias("first"), received_date(F.col("valid_to")).alias("last")
+    ).where("last is null or last > first")
+    kinds = questions.where(F.col("kind").isin("single", "multi")).select("question_code", "kind")
+    choices = F.when(F.col("kind") == "single", F.array(F.col("answer"))).otherwise(distinct_choices("answer"))
+    # The null choice counts everybody who answered.
+    counted = lasting.join(kinds, "question_code").withColumn("choice", F.explode(F.concat(choices, F.array(F.lit(None).cast("string")))))
+    steps = F.array(F.struct(F.col("first").alias("day"), F.lit(1).alias("n")), F.struct(F.col("last").alias("day"), F.lit(-1).alias("n")))
+    steps = counted.select("question_code", "choice", F.inline(steps)).where("day is not null")
+    steps = steps.groupBy("question_code", "choice", "day").agg(F.sum("n").alias("n"))
+    by_choice = steps.groupBy("question_code", "choice").agg(F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("steps"))
+    every = by_choice.select("question_code", "choice", "steps", F.explode(F.array(*[F.lit(d) for d in sorted(days)]).cast("array<date>")).alias("day"))
+    so_far = Window.partitionBy("question_code", "choice").orderBy("day")
+    sums = every.select("day", "question_code", "choice", F.sum(F.coalesce(F.col("steps")[F.col("day")], F.lit(0))).over(so_far).alias("respondents"))
+    answered = F.max(F.when(F.col("choice").isNull(), F.col("respondents"))).over(Window.partitionBy("question_code", "day"))
+    return sums.withColumn("pct", F.lit(100.0) * F.col("respondents") / F.nullif(answered, F.lit(0))).where(
+        F.col("choice").isNotNull() & (F.col("respondents") > 0)
+    )
+
+
 def answer_revisions(valid: DataFrame) -> DataFrame:
     """Per question: respondents who answered, those who changed their answer, and the share."""
     per_respondent = (

@@ -4,16 +4,18 @@ Events arrive as files of the collection app's log. Resent events are exact
 copies of earlier ones (same ``event_id``), devices' clocks can be off and
 events can arrive days late; nothing is dropped for lateness.
 
-Two streaming jobs keep tables up to date:
+Three streaming jobs keep tables up to date:
 
 * ``start_ingest``: validates every micro-batch, quarantines invalid events
   with their reason and appends the valid ones to a table partitioned by
   received date.
 * ``start_current_answers``: merges each micro-batch's answers and clears
   into a table of current answers keyed by respondent and question.
+* ``start_answer_history``: does the same with every answer that was ever
+  current, so that results as of any time can be had.
 
-Both sinks are idempotent (``foreachBatch`` with an anti-join on the event
-id, or a max-merge per key), so a micro-batch replayed after a failure
+All sinks are idempotent (``foreachBatch`` with an anti-join on the event
+id, or a merge per key), so a micro-batch replayed after a failure
 neither loses nor repeats events, and the stream checkpoint makes a restart
 resume where it stopped. The same per-batch logic is exposed for batch use
 (``dedupe_events``, ``validate_events``, ``current_answers``), so the
@@ -24,11 +26,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from surveylake.streaming.merged import MergedTable
+
 ANSWER_EVENT_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -256,47 +260,41 @@ def start_ingest(
     return writer.start()
 
 
-# Current answers are stored in this many buckets of respondents, so a
-# micro-batch rewrites only the buckets it touches.
-ANSWER_BUCKETS = 16
+# An answer or clear with what decides between it and others of its respondent and question.
+CANDIDATE_SCHEMA = T.StructType(
+    [
+        T.StructField("respondent_token", T.StringType()),
+        T.StructField("question_code", T.StringType()),
+        T.StructField("revision", T.IntegerType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("event_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("answer", T.StringType()),
+        T.StructField("answered_at", T.TimestampType()),
+    ]
+)
 
 
-def _bucket(token: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(token), F.lit(buckets)).cast("int")
+def current_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table of winning events at ``path``. Clears are kept in it, so that a
+    lower revision arriving later cannot bring a cleared answer back."""
+    return MergedTable(spark, path, CANDIDATE_SCHEMA, answer_candidates)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, lookup: DataFrame, path: str, buckets: int = ANSWER_BUCKETS) -> None:
-    """Merge one micro-batch into the current-answers table at ``path``.
+def history_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table at ``path`` of all events that were current at some time."""
+    return MergedTable(spark, path, CANDIDATE_SCHEMA, leading_events)
 
-    The table keeps each key's winning event, clears included (so a lower
-    revision arriving later cannot bring a cleared answer back). Only the
-    buckets the batch touches are read and replaced, through dynamic
-    partition overwrite; the merged rows are checkpointed first so the
-    overwrite never reads the files it replaces.
-    """
-    valid = validate_events(dedupe_events(batch), lookup).where(F.col("reason").isNull())
-    incoming = answer_candidates(valid).withColumn("bucket", _bucket(F.col("respondent_token"), buckets))
-    writer_options = {"partitionOverwriteMode": "dynamic"}
-    stored = _read_if_exists(spark, path)
-    if stored is None:
-        # Nothing stored yet: the batch's winners are the table.
-        incoming.hint("rebalance", "bucket").write.mode("overwrite").options(**writer_options).partitionBy(
-            "bucket"
-        ).parquet(path)
-        return
-    incoming = incoming.persist()
-    try:
-        touched = _partition_values(incoming, "bucket", buckets)
-        merged = stored.where(F.col("bucket").isin(touched)).unionByName(incoming)
-        merged = merged.groupBy("bucket", "respondent_token", "question_code").agg(F.max(_winner()).alias("_w"))
-        merged = merged.select(
-            "bucket", "respondent_token", "question_code", *[F.col(f"_w.{f}").alias(f) for f in _WINNER_FIELDS]
-        ).checkpoint(eager=True)
-    finally:
-        incoming.unpersist()
-    merged.hint("rebalance", "bucket").write.mode("overwrite").options(**writer_options).partitionBy("bucket").parquet(
-        path
-    )
+
+def _start_merging(table: MergedTable, log_folder: str, questions: DataFrame, checkpoint: str, file_glob: str, available_now: bool):
+    lookup = question_lookup(questions)
+
+    def merge(batch: DataFrame, _id: int) -> None:
+        table.merge(validate_events(dedupe_events(batch), lookup).where(F.col("reason").isNull()))
+
+    writer = read_log_stream(table.spark, log_folder, file_glob).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_current_answers(
@@ -309,42 +307,67 @@ def start_current_answers(
     available_now: bool = True,
 ):
     """Start the stream that keeps the current-answers table at ``path`` merged."""
-    lookup = question_lookup(questions)
-    writer = (
-        read_log_stream(spark, log_folder, file_glob)
-        .writeStream.foreachBatch(lambda df, _id: merge_batch(spark, df, lookup, path))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-CURRENT_ANSWER_SCHEMA = T.StructType(
-    [
-        T.StructField("respondent_token", T.StringType()),
-        T.StructField("question_code", T.StringType()),
-        T.StructField("revision", T.IntegerType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("event_id", T.LongType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("answer", T.StringType()),
-        T.StructField("answered_at", T.TimestampType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
+    return _start_merging(current_table(spark, path), log_folder, questions, checkpoint, file_glob, available_now)
 
 
 def read_current_answers(spark: SparkSession, path: str) -> DataFrame:
     """The current answers kept by ``start_current_answers`` (cleared keys left
     out); empty when the log has held no answer yet."""
-    stored = _read_if_exists(spark, path, CURRENT_ANSWER_SCHEMA)
-    if stored is None:
-        stored = spark.createDataFrame([], CURRENT_ANSWER_SCHEMA)
-    return stored.where(F.col("action") == ANSWER).select(
+    return current_table(spark, path).read().where(F.col("action") == ANSWER).select(
         "respondent_token", "question_code", "answer", "revision", "answered_at"
     )
 
 
+# --- history ---------------------------------------------------------------
+
+
+def leading_events(events: DataFrame) -> DataFrame:
+    """The answers and clears that were their respondent's and question's current one at some time.
+
+    An event leads if it wins against all that were received before or with it.
+    An event that does not can never lead again, however many arrive late, so it
+    need not be kept.
+    """
+    key = ["respondent_token", "question_code"]
+    rows = events.where(F.col("action").isin(ANSWER, CLEAR))
+    # Of events received at the same moment only the winner was ever current.
+    rows = rows.groupBy(*key, F.col("received_at").alias("_at")).agg(F.max(_winner()).alias("_w"))
+    earlier = Window.partitionBy(*key).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_highest", F.max("_w.revision").over(earlier))
+    rows = rows.where(F.col("_highest").isNull() | (F.col("_w.revision") >= F.col("_highest")))
+    return rows.select(*key, *[F.col(f"_w.{f}").alias(f) for f in _WINNER_FIELDS])
+
+
+def answer_spans(leading: DataFrame) -> DataFrame:
+    """Each answer among ``leading`` events with the time from which and up to which it was current.
+
+    ``valid_to`` is null for the answers that still are. A clear has no row but ends the answer before it.
+    """
+    later = Window.partitionBy("respondent_token", "question_code").orderBy("received_at")
+    ended = leading.withColumn("valid_to", F.lead("received_at").over(later)).where(F.col("action") == ANSWER)
+    return ended.select(
+        "event_id", "respondent_token", "question_code", "answer", "revision", F.col("received_at").alias("valid_from"), "valid_to"
+    )
+
+
+def start_answer_history(
+    spark: SparkSession,
+    log_folder: str,
+    questions: DataFrame,
+    path: str,
+    checkpoint: str,
+    file_glob: str = "*.parquet",
+    available_now: bool = True,
+):
+    """Start the stream that keeps the history table at ``path``."""
+    return _start_merging(history_table(spark, path), log_folder, questions, checkpoint, file_glob, available_now)
+
+
+def read_answer_history(spark: SparkSession, path: str) -> DataFrame:
+    """The spans of all answers kept by ``start_answer_history``; empty when the log has held no answer yet."""
+    return answer_spans(history_table(spark, path).read())
+
+
 LANDED_SCHEMA = T.StructType(ANSWER_EVENT_SCHEMA.fields + [T.StructField(RECEIVED_DATE, T.DateType())])
 
 
