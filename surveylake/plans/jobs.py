@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from surveylake.operators.schema import UNIFIED_NAMES
 from surveylake.plans import analyses as A
+from surveylake.plans import changes as CH
 from surveylake.plans import comments as C
 from surveylake.plans import estimates as E
 from surveylake.plans import quality as Q
 from surveylake.plans import report as R
 from surveylake.plans import editions as ED
 from surveylake.plans import extended as X
+from surveylake.plans import mapping as MP
+from surveylake.plans import microdata as MD
 from surveylake.plans import models as M
+from surveylake.plans import pay as PAY
 from surveylake.plans import pulse as P
 from surveylake.plans import unified_table as U
 from surveylake.streaming import answer_log as AL
@@ -29,6 +33,7 @@ from surveylake.session import job_root
 from surveylake.sources.catalog import register_partitions
 from surveylake.sources.catalog import sql_view as register_view
 from surveylake.sources.parquet import parquet_scan, parquet_sink, partitioned_scan, partitioned_sink
+from surveylake.sources.versions import VersionedTable
 from surveylake.sources.tables import QUESTIONS_SCHEMA, read_column_map, read_table, table_path
 
 # Names of the unified table in the catalog and of the view over the unified
@@ -319,6 +324,35 @@ def multi_select_audit(spark: SparkSession, source_root: str) -> DataFrame:
     return Q.multi_select_audit(_unified(spark, source_root))
 
 
+def suggest_column_map(spark: SparkSession, source_root: str) -> DataFrame:
+    """The column map proposed for each edition from the one before, for review."""
+    return MP.suggest_column_map(spark, source_root)
+
+
+def public_microdata(spark: SparkSession, source_root: str) -> DataFrame:
+    """Publish the answers of all respondents who have enough companions in age, gender, ethnicity and place."""
+    released = MD.release_microdata(Q.dedupe_respondents(spark, source_root))
+    return MD.publish_microdata(VersionedTable(spark, job_root(spark, "public_microdata", source_root)), released)
+
+
+# --- pay and change --------------------------------------------------------
+
+
+def salary_report(spark: SparkSession, source_root: str) -> DataFrame:
+    """Median monthly salary by role, seniority, region and gender in each edition."""
+    return PAY.salary_report(_unified(spark, source_root))
+
+
+def pay_gap_decomposition(spark: SparkSession, source_root: str) -> DataFrame:
+    """How much of the pay gap comes from different jobs, and how much lies within equal ones."""
+    return PAY.pay_gap_decomposition(_unified(spark, source_root))
+
+
+def edition_changes(spark: SparkSession, source_root: str) -> DataFrame:
+    """Which of the report's shares really changed from one edition to the next."""
+    return CH.edition_changes(_unified(spark, source_root))
+
+
 # --- comments --------------------------------------------------------------
 
 

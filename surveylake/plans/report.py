@@ -7,7 +7,7 @@ partition discovery of the unified table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,8 +144,8 @@ def _piece_cell(name: str, grp: F.Column, hit: F.Column):
     return lambda p: F.struct(F.lit(name).alias("a"), grp.alias("g"), p.alias("c"), hit.alias("h"))
 
 
-def report_cells(unified: DataFrame) -> DataFrame:
-    """Counts behind all twelve analyses from one scan of the unified rows.
+def report_cells(unified: DataFrame, names: Sequence[str] = REPORT_ANALYSES) -> DataFrame:
+    """Counts behind the analyses ``names`` from one scan of the unified rows.
 
     Each row contributes one cell per analysis whose filter it passes (one
     per piece for the multi-select analyses): (analysis, group, category,
@@ -155,7 +155,8 @@ def report_cells(unified: DataFrame) -> DataFrame:
     """
     empty = F.array().cast(T.ArrayType(_CELL))
     arrays = []
-    for name, (cond, grp, cat, hit, multi) in _cell_specs().items():
+    specs = _cell_specs()
+    for name, (cond, grp, cat, hit, multi) in ((name, specs[name]) for name in names):
         h = F.lit(None).cast("boolean") if hit is None else hit
         if multi:
             cells = F.transform(choice_pieces(cat), _piece_cell(name, grp, h))
