@@ -33,9 +33,12 @@ MAX_EDITS = 0.25
 RECALL = 0.99
 #: Places of the embedding that make a bucket, and buckets drawn from one walk.
 PLACES, BUCKETS_PER_WALK = 2, 12
-MAX_WALKS = 12
-#: Shorter items are common phrases, not evidence, and may have no three words in a row left.
+#: If so many walks don't reach the recall, the search would be too slow to be of use: an error.
+MAX_WALKS = 100
+#: Shorter items may have no three words in a row left when edited, so only exact copies of them are found.
 MIN_WORDS = 9
+#: Still shorter ones are common phrases and no evidence.
+MIN_EXACT_WORDS = 4
 #: Items searched for in one pass over the documents.
 ITEMS_AT_ONCE = 20_000
 
@@ -87,6 +90,8 @@ class ItemIndex:
             self.walks = walk + 1
             if missed.mean() <= 1 - RECALL:
                 break
+        else:
+            raise RuntimeError(f"{missed.mean():.1%} of edited items share no bucket with their original after {MAX_WALKS} walks")
         flat = np.concatenate(keys, axis=1)
         order = np.argsort(flat, axis=None, kind="stable")
         self.keys, self.owner = flat.ravel()[order], order // flat.shape[1]
@@ -178,13 +183,47 @@ class ItemIndex:
             yield t, self.ids[i], a, n, edits
 
 
+class ShortItems:
+    """Items of few words, by a hash of all of them."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.by_length: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for item_id, words in items:
+            self.by_length[len(words)][int(self._runs(words, len(words))[0])].append(item_id)
+        self.by_length = {n: dict(found) for n, found in self.by_length.items()}
+
+    @staticmethod
+    def _runs(words: np.ndarray, n: int) -> np.ndarray:
+        """Hashes of all runs of ``n`` words."""
+        runs = np.zeros(len(words) - n + 1, dtype=np.uint64)
+        for k in range(n):
+            runs = mixed(runs * np.uint64(3) + words[k : len(words) - n + 1 + k])
+        return runs
+
+    def search(self, words: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Like ``ItemIndex.search``: each text's first exact copy of each item."""
+        for n, items in self.by_length.items():
+            if len(words) < n:
+                continue
+            runs = self._runs(words, n)
+            seen = set()
+            for at in np.flatnonzero(np.isin(runs, np.array(list(items), dtype=np.uint64))).tolist():
+                text = int(np.searchsorted(begin, at, side="right")) - 1
+                if at + n > begin[text + 1] or (text, runs[at]) in seen:
+                    continue
+                seen.add((text, runs[at]))
+                for item_id in items[int(runs[at])]:
+                    yield text, item_id, at - int(begin[text]), n, 0
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that stands in it (``LEAKS``).
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text``; other columns
     are ignored. Case of A-Z and white space do not count. At most ``MAX_EDITS``
-    of the item's words may differ. Null texts and items with fewer than
-    ``MIN_WORDS`` words have no leaks; equal items are found each. Repeated
+    of the item's words may differ; of items with fewer than ``MIN_WORDS`` words
+    only exact copies are found. Null texts and items with fewer than
+    ``MIN_EXACT_WORDS`` words have no leaks; equal items are found each. Repeated
     documents are reported as often as they occur. Items are gone through in
     blocks of ``ITEMS_AT_ONCE``, each against all documents.
     """
@@ -193,17 +232,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = spark.createDataFrame([], LEAKS)
     rows = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").toLocalIterator()
     while block := list(islice(rows, ITEMS_AT_ONCE)):
-        items = []
+        items, short = [], []
         for first, words, begin in word_hashes(pa.array([r["text"] for r in block])):
             for k in range(len(begin) - 1):
-                if begin[k + 1] - begin[k] >= MIN_WORDS:
-                    items.append((block[first + k]["item_id"], words[begin[k] : begin[k + 1]]))
+                item = block[first + k]["item_id"], words[begin[k] : begin[k + 1]]
+                if len(item[1]) >= MIN_WORDS:
+                    items.append(item)
+                elif len(item[1]) >= MIN_EXACT_WORDS:
+                    short.append(item)
         if items:
             found = found.union(_search(texts, ItemIndex(items)))
+        if short:
+            found = found.union(_search(texts, ShortItems(short)))
     return found
 
 
-def _search(texts: DataFrame, index: ItemIndex) -> DataFrame:
+def _search(texts: DataFrame, index: ItemIndex | ShortItems) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled texts of each class that the dictionaries and the curve are fitted to.
@@ -38,6 +38,10 @@ class QualityModel:
     curve: tuple[float, float, float]
 
 
+#: What is known without examples.
+UNDECIDED = QualityModel(b"", b"", (0.0, 0.0, 0.0))
+
+
 def _evidence(texts: list[str], good: bytes, bad: bytes) -> np.ndarray:
     """Per text: the compressed sizes' difference over their sum, their sum over
     twice the text's size, and 1. Empty text: as if it did not compress."""
@@ -93,26 +97,30 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", max_texts: int = MAX_TEXTS) -> QualityModel:
     """Fits to the texts of ``docs`` whose ``key`` has a ``quality`` in ``labels`` (1 good, 0 bad).
 
-    Uses about ``max_texts`` texts of each class, chosen by a hash of the key:
+    Uses about ``max_texts`` whole texts of each class, chosen by a hash of the key:
     two thirds of them build the dictionaries, the rest the curve, in which
     each class weighs as much as it has labels. Null keys, other qualities and
-    null or empty texts are left out. Without examples of both classes there is
-    nothing to tell apart, which is an error.
+    null or empty texts are left out. Examples of one class only are an error;
+    without any, as for empty tables, the model gives every text 0.5.
     """
     import zstandard as zstd
 
     usable = labels.where(F.col("quality").isin(0, 1) & F.col(key).isNotNull()).select(key, F.col("quality").cast("int"))
     number = {r["quality"]: r["count"] for r in usable.groupBy("quality").count().collect()}
+    if not number:
+        return UNDECIDED
     if len(number) < 2:
         raise ValueError("labelled texts of either quality are needed")
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
     rate = F.when(F.col("quality") == 1, max_texts / number[1]).otherwise(max_texts / number[0])
     # No more labels than the sample asks for: small enough to send to every executor.
     chosen = F.broadcast(usable.where(draw < rate).limit(3 * max_texts))
-    text = docs.where(F.length("text") > 0).select(key, _drawn_blocks(F.col("text")))
+    text = docs.where(F.length("text") > 0).select(key, "text")
     texts: dict[int, list[str]] = {0: [], 1: []}
     for r in sorted(text.join(chosen, key).select("quality", "text").collect(), key=lambda r: zlib.crc32(r["text"].encode())):
         texts[r["quality"]].append(r["text"])
+    if not any(texts.values()):
+        return UNDECIDED
     if min(map(len, texts.values())) < 2:
         raise ValueError("at least two labelled texts of either quality are needed")
     dictionaries = {}
@@ -131,16 +139,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", max_tex
     return QualityModel(dictionaries[1], dictionaries[0], tuple(_logistic(evidence, y, weight).tolist()))
 
 
-def _drawn_blocks(text: Column, blocks: int = 2) -> Column:
-    """At most ``blocks`` blocks of a text, spread over it by the text's hash."""
-    size = BLOCK_BYTES
-    parts = [
-        F.substring(text, F.pmod(F.xxhash64(text, F.lit(i)), F.greatest(F.length(text) - size, F.lit(0)) + 1).cast("int") + 1, F.lit(size))
-        for i in range(blocks)
-    ]
-    return F.when(F.length(text) <= blocks * size, text).otherwise(F.concat(*parts)).alias("text")
-
-
 def score_quality(docs: DataFrame, model: QualityModel, to: str = "score") -> DataFrame:
     """Adds ``to``: how likely ``text`` is good, from 0 to 1.
 
@@ -153,7 +151,8 @@ def score_quality(docs: DataFrame, model: QualityModel, to: str = "score") -> Da
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
-            evidence = _evidence([t or "" for t in batch.column(at).to_pylist()], m.good, m.bad)
+            texts = [t or "" for t in batch.column(at).to_pylist()]
+            evidence = np.ones((len(texts), 3)) if m == UNDECIDED else _evidence(texts, m.good, m.bad)
             value = _probability(evidence, np.array(m.curve))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value)], names=[*batch.schema.names, to])
 

@@ -212,3 +212,28 @@ def test_words_of_all_letters_get_the_tokenizers_ids():
     expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
     got = WordTokenizer(tokenizer_file()).encode(texts)
     assert [list(memoryview(b).cast("I")) for b in got] == expected
+
+
+def test_short_items_are_found_as_exact_copies(spark):
+    # Made-up questions of four and eight words, one of three, and one that goes on in the next text.
+    items = [(1, "Who wrote this book"), (2, "a b c d e f g h"), (3, "yes or no"), (4, "who wrote this book")]
+    texts = [(1, "x WHO wrote\nthis book who wrote this book"), (2, "a b c d e f g"), (3, "h yes or no"), (4, "a b c d e f g h"), (5, None)]
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1, 4, 0), (1, 4, 1, 4, 0), (4, 2, 0, 8, 0)]
+
+
+def test_quality_without_examples_is_undecided(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert [r.score for r in score_quality(docs, fit_quality(docs, labels.limit(0))).collect()] == [0.5, 0.5]
+    labels = labels.union(spark.createDataFrame([(2, 0)], "doc_id long, quality int"))
+    assert score_quality(docs.limit(0), fit_quality(docs.limit(0), labels)).collect() == []
+
+
+def test_quality_is_learnt_from_whole_texts(spark):
+    # What makes a text bad stands at its end, after thousands of ordinary words.
+    rows = [(i, _text(i, 3000) + (" zzq qqz zqzq" * 3000 if i % 2 else _text(1000 + i, 3000))) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in score_quality(docs, fit_quality(docs, labels)).collect()}
+    assert all((scores[i] >= 0.5) == (i % 2 == 0) for i in range(40, 80))
