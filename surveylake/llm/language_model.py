@@ -232,7 +232,7 @@ _BUILT = pa.schema(
         ("shard", pa.int64()), ("trie", pa.binary()), ("tokens", pa.int64()), ("types", pa.int64()),
         ("frequent", pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64()), ("left", pa.float64())]))),
     ]
-)
+)
 
 
 def _facts(trie: Trie, frequent: np.ndarray) -> dict:

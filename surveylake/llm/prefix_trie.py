@@ -35,7 +35,7 @@ _NODES = pa.schema(
         ("conv_id", pa.int64()), ("parent_conv_id", pa.int64()), ("up", pa.int32()), ("n_convs", pa.int64()),
         ("n_children", pa.int64()), ("n_leaves", pa.int64()), ("saved_tokens", pa.int64()), ("ends", pa.list_(pa.int64())),
     ]
-)
+)
 _COUNTS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 
 

@@ -32,7 +32,7 @@ def docs(spark):
         (1, None), (2, ""), (3, " \n\t "), (4, "one"), (5, "ONE"), (6, "one two three four five"),
         (7, long), (8, long), (9, long.replace("ba", "xx", 5)), (10, _text(2, 100)), (11, _text(3, 100) + " ÀÉ ßa."),
         (12, "same line\nsame line\n\nother"), (13, "a b c d e f g h " * 3), (14, "#*$ %& |<> x"), (15, "don't <|endoftext|> 12 ''ll"),
-    ]
+    ]
     return spark.createDataFrame([(i, t, "x", None) for i, t in rows], "doc_id long, text string, score string, shard int")
 
 

@@ -14,7 +14,7 @@ A, B, C, D = ("user", "hello"), ("assistant", "hi"), ("user", ""), ("userhello",
 CONVERSATIONS = {
     9: [A, B], 2: [A, B], 30: [A, B], 4: [A, B, C], 5: [A], 6: [C], 7: [], 8: [A, B, C, A, A, A, A], 10: [D, B], 11: [B] * 40, 12: [B] * 39 + [A],
     **{100 + i: [A, B, C, A] for i in range(50)}, **{200 + i: [C, ("user", str(i // 3))] for i in range(30)},
-}
+}
 
 
 def _expected() -> dict:

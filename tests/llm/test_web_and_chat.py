@@ -58,7 +58,7 @@ def test_archives_of_both_versions_convert(spark, scratch):
     assert report == {
         2: (100, "response", None), 3: (100, "revisit", 2), 7: (100, "revisit", 2),
         4: (0, "response", None), 6: (0, "response", None), 5: (len(tricky), "response", None),
-    }
+    }
     assert tricky in [bytes(r.payload) for r in records.where("type = 'response'").collect()]
 
 
