@@ -25,13 +25,14 @@ from surveylake.plans.concurrency import run_concurrently
 from surveylake.operators.schema import (
     EDITION_STAMP,
     INGESTED_AT_STAMP,
+    UNIFIED_NAMES,
     UNIFIED_SCHEMA,
     conform_schema,
     stamp_lineage,
     union_editions,
 )
 from surveylake.sources.parquet import parquet_scan, parquet_sink, partitioned_scan, partitioned_sink
-from surveylake.sources.tables import PARQUET, Edition, read_column_map, read_export, read_manifest, targets_for
+from surveylake.sources.tables import CSV_TEXT, PARQUET, Edition, read_column_map, read_export, read_manifest, targets_for
 
 CLEANED_COLUMNS_SCHEMA = T.StructType(
     [
@@ -97,7 +98,7 @@ def ingest_editions(
     written table: edition, position, raw header (null for an appended stamp),
     cleaned name, Spark type name and the row count of the written table.
     ``only`` restricts the run to some editions; ``source_format`` says how
-    the exports are stored ('parquet' or 'csv').
+    the exports are stored ('parquet', 'csv' or 'csv_text').
     """
     editions = read_manifest(spark, source_root)
     if only is not None:
@@ -168,6 +169,17 @@ def harmonize_editions(
     return partitioned_scan(spark, unified_path, UNIFIED_SCHEMA)
 
 
+def land_csv_exports(spark: SparkSession, source_root: str, root: str) -> DataFrame:
+    """Takes every edition from its CSV export to the unified table, both tables below ``root``.
+
+    Values are read as text and get their types from the column map, so that no
+    guess at a column's type can change an answer: leading zeros, spaces and
+    case stay. An empty field is null. Returns the unified table read back.
+    """
+    ingest_editions(spark, source_root, f"{root}/cleaned", source_format=CSV_TEXT)
+    return harmonize_editions(spark, source_root, f"{root}/cleaned", f"{root}/unified").select(*UNIFIED_NAMES)
+
+
 def refresh_edition(
     spark: SparkSession,
     source_root: str,

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from surveylake.operators.schema import UNIFIED_NAMES
 from surveylake.plans import analyses as A
+from surveylake.plans import associations as AS
 from surveylake.plans import changes as CH
 from surveylake.plans import comments as C
+from surveylake.plans import curation as CU
+from surveylake.plans import drivers as D
 from surveylake.plans import estimates as E
 from surveylake.plans import quality as Q
 from surveylake.plans import report as R
@@ -26,6 +29,8 @@ from surveylake.plans import microdata as MD
 from surveylake.plans import models as M
 from surveylake.plans import pay as PAY
 from surveylake.plans import pulse as P
+from surveylake.plans import tabulation as TB
+from surveylake.plans import typed as TY
 from surveylake.plans import unified_table as U
 from surveylake.streaming import answer_log as AL
 from surveylake.plans.editions import unified_view
@@ -266,6 +271,14 @@ def coerce_numeric(spark: SparkSession, source_root: str) -> DataFrame:
     return Q.coerce_numeric(spark, source_root)
 
 
+def typed_exports(spark: SparkSession, source_root: str) -> DataFrame:
+    """Write the cleaned editions and the pulse's answers with numbers as numbers; one row per written column."""
+    root = job_root(spark, "typed_exports", source_root)
+    parquet_sink(pulse_wide_responses(spark, source_root), f"{root}/pulse")
+    tables = ED.cleaned_sources(spark, source_root) | {P.PULSE_EDITION: parquet_scan(spark, f"{root}/pulse")}
+    return TY.write_typed(tables, f"{root}/typed")
+
+
 def respondents_by_edition(spark: SparkSession, source_root: str) -> DataFrame:
     """Rows, distinct ids, shared ids and repeated rows per edition export."""
     return Q.respondents_by_edition(spark, source_root)
@@ -324,6 +337,11 @@ def multi_select_audit(spark: SparkSession, source_root: str) -> DataFrame:
     return Q.multi_select_audit(_unified(spark, source_root))
 
 
+def curate_unified(spark: SparkSession, source_root: str) -> DataFrame:
+    """Write one clean row per respondent with one spelling per answer, apart from the unified table."""
+    return CU.curate_unified(spark, source_root, job_root(spark, "curate_unified", source_root))
+
+
 def suggest_column_map(spark: SparkSession, source_root: str) -> DataFrame:
     """The column map proposed for each edition from the one before, for review."""
     return MP.suggest_column_map(spark, source_root)
@@ -335,6 +353,11 @@ def public_microdata(spark: SparkSession, source_root: str) -> DataFrame:
     return MD.publish_microdata(VersionedTable(spark, job_root(spark, "public_microdata", source_root)), released)
 
 
+def tabulation_book(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every answer to every question, in total and by gender, region, job role and seniority."""
+    return TB.tabulation_book(ED.cleaned_sources(spark, source_root), read_column_map(spark, source_root))
+
+
 # --- pay and change --------------------------------------------------------
 
 
@@ -353,6 +376,18 @@ def edition_changes(spark: SparkSession, source_root: str) -> DataFrame:
     return CH.edition_changes(_unified(spark, source_root))
 
 
+def pay_drivers(spark: SparkSession, source_root: str) -> DataFrame:
+    """How much each answer changes the odds of high pay when the other answers are the same."""
+    return D.pay_drivers(curate_unified(spark, source_root))
+
+
+def answer_associations(spark: SparkSession, source_root: str) -> DataFrame:
+    """How strongly the answers to every two questions of an edition are linked, single tools included."""
+    path = job_root(spark, "answer_associations", source_root) + "/pairs"
+    parquet_sink(AS.answer_pairs(curate_unified(spark, source_root)), path)
+    return AS.associations(parquet_scan(spark, path))
+
+
 # --- comments --------------------------------------------------------------
 
 

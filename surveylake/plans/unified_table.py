@@ -81,6 +81,17 @@ def stored_rows(table: VersionedTable, version: Version, editions: Sequence[str]
     return read_parts(table, version, [edition_part(e) for e in editions], UNIFIED_SCHEMA).select(*UNIFIED_NAMES)
 
 
+def restore_editions(table: VersionedTable, number: int, editions: Collection[str]) -> Version:
+    """Puts editions back to what they were in version ``number``, as a new version.
+
+    No rows are read or written. An edition that version lacks is taken out; all
+    others stay as they are.
+    """
+    earlier = table.version(number).parts
+    names = {edition_part(e) for e in editions}
+    return table.commit(lambda parts: {n: f for n, f in parts.items() if n not in names} | {n: f for n, f in earlier.items() if n in names})
+
+
 def version_changes(table: VersionedTable, numbers: Sequence[int]) -> DataFrame:
     """What each of the versions ``numbers`` did to the one before it in that list.
 

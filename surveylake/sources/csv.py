@@ -11,12 +11,14 @@ def csv_scan(
     path: str,
     schema: StructType | None = None,
     multi_line: bool = True,
+    infer_types: bool = True,
 ) -> DataFrame:
     """Read a CSV export: header row, quoted fields that may hold line breaks,
     doubled quotes as escapes.
 
     Column types are inferred only when no ``schema`` is given (inference costs
-    an extra pass over the file). With ``multi_line=True`` each file is parsed
+    an extra pass over the file); without ``infer_types`` all columns are text,
+    each value as it stands in the file. With ``multi_line=True`` each file is parsed
     by a single task, because a record may span lines; an edition exported as
     many files still reads in parallel, one task per file. Pass
     ``multi_line=False`` for exports known to have no line breaks in fields:
@@ -24,7 +26,7 @@ def csv_scan(
     """
     reader = spark.read.options(header=True, multiLine=multi_line, escape='"', quote='"')
     if schema is None:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", infer_types)
     else:
         reader = reader.schema(schema)
     return reader.csv(path)

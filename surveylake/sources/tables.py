@@ -38,8 +38,8 @@ def read_table(spark: SparkSession, root: str, name: str, schema: str | T.Struct
     return reader.parquet(table_path(root, name))
 
 
-# Formats an edition export may be stored in.
-PARQUET, CSV = "parquet", "csv"
+# Formats an edition export may be stored in; CSV is read with inferred types or as plain text.
+PARQUET, CSV, CSV_TEXT = "parquet", "csv", "csv_text"
 
 
 def read_export(spark: SparkSession, root: str, name: str, source_format: str = PARQUET) -> DataFrame:
@@ -47,11 +47,11 @@ def read_export(spark: SparkSession, root: str, name: str, source_format: str =
     folder of files ``<root>/<name>`` read as the survey tool writes them."""
     if source_format == PARQUET:
         return read_table(spark, root, name)
-    if source_format == CSV:
+    if source_format in (CSV, CSV_TEXT):
         from surveylake.sources.csv import csv_scan
 
-        return csv_scan(spark, root.rstrip("/") + "/" + name)
-    raise ValueError(f"unknown export format {source_format!r}; expected 'parquet' or 'csv'")
+        return csv_scan(spark, root.rstrip("/") + "/" + name, infer_types=source_format == CSV)
+    raise ValueError(f"unknown export format {source_format!r}; expected 'parquet', 'csv' or 'csv_text'")
 
 
 @dataclass(frozen=True)
