@@ -52,8 +52,7 @@ MASK = "[secret]"
 START, END = "^", "$"
 #: Different ordinary tokens held at once while their pairs are counted.
 TOKENS_AT_ONCE = 50_000
-#: Probability of a step that a format never takes, and the least of one in ordinary tokens:
-#: what is odd to both speaks for neither.
+#: The least probability of a step in ordinary tokens.
 ODD_STEP = 1e-4
 
 
@@ -77,11 +76,13 @@ class Automaton:
     states: list[dict[str, tuple[float, int]]]
 
     def log_likelihood(self, text: str) -> float:
-        """Of the whole text, its end included; an unseen step counts as very unlikely."""
+        """Of the whole text, its end included; a step that the format never takes rules it out."""
         state, total = 0, 0.0
         for c in text:
             symbol = _symbol(c)
-            p, state = self.states[state].get(symbol, (ODD_STEP, state))
+            if symbol not in self.states[state]:
+                return -math.inf
+            p, state = self.states[state][symbol]
             total += math.log(p / SPREAD.get(symbol, 1))
         return total + math.log(self.states[state].get(END, (1e-3, 0))[0])
 
@@ -162,6 +163,8 @@ class OrdinaryTokens:
     """How likely each symbol follows another in tokens that are no credentials."""
 
     pairs: dict[str, dict[str, float]]
+    #: For each symbol, the probability of one that never followed it: that of one seen once.
+    unseen: dict[str, float]
 
     @classmethod
     def fitted(cls, pairs: Mapping[str, int]) -> OrdinaryTokens:
@@ -169,12 +172,14 @@ class OrdinaryTokens:
         seen: dict[str, Counter] = defaultdict(Counter)
         for (a, b), n in pairs.items():
             seen[a][b] += n
-        return cls({a: {b: max(n / (own.total() + 20), ODD_STEP) for b, n in own.items()} for a, own in seen.items()})
+        pairs = {a: {b: max(n / (own.total() + 20), ODD_STEP) for b, n in own.items()} for a, own in seen.items()}
+        return cls(pairs, {a: max(1 / (own.total() + 20), ODD_STEP) for a, own in seen.items()})
 
     def log_likelihood(self, text: str) -> float:
         total, last = 0.0, START
         for symbol in [*map(_symbol, text), END]:
-            total += math.log(self.pairs.get(last, {}).get(symbol, 0.05) / SPREAD.get(symbol, 1))
+            p = self.pairs.get(last, {}).get(symbol) or self.unseen.get(last, 1 / 20)
+            total += math.log(p / SPREAD.get(symbol, 1))
             last = symbol
         return total
 

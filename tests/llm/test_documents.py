@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import uuid
 from collections import Counter, defaultdict
 
 import pytest
@@ -191,6 +192,22 @@ def test_all_ordinary_tokens_count(spark):
     assert pairs["0"] == {"0": 30000 / 36020, "$": 6000 / 36020}
 
 
+def test_bare_keys_of_a_learnt_format_are_found(spark):
+    # Keys and ids made up for the test.
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    keys = ["ghp_" + "".join(rng.choices(letters, k=36)) for _ in range(300)]
+    ids = [str(uuid.UUID(int=rng.getrandbits(128))) for _ in range(200)]
+    hexes = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(200)]
+    texts = [f"{_text(i, 30)} well-known-words token = {k} {h}" for i, (k, h) in enumerate(zip(keys[:200], hexes, strict=True))]
+    detector = fit_detector(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert sum(detector.spans(f"so {k} is") == [(3, "format", 43)] for k in keys[200:]) >= 95
+    assert not any(detector.spans(f"so {i} is") for i in ids)
+    # What ordinary tokens never do is no likelier than what they did once.
+    ordinary = detector.ordinary
+    assert all(ordinary.unseen[a] <= min(own.values()) for a, own in ordinary.pairs.items())
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert similar_documents(none).count() == 0
