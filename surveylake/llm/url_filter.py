@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from surveylake.llm.lineage import cut
 
 ALLOW, BLOCK = "allow", "block"
-#: Part of a host's standing that it passes on.
-DAMPING = 0.6
-#: Passes over the links; what lies further away adds less than a hundredth.
-ROUNDS = 10
+#: Part of a host's standing that it passes on: up to four links away from blocked hosts, theirs can block.
+DAMPING = 0.85
+#: Passes over the links; longer ways add less than 0.04.
+ROUNDS = 20
 #: Passes between two checkpoints, which keep the plan short.
 ROUNDS_AT_ONCE = 5
 #: Distrust above trust that blocks a host; 1 is a host with blocked pages only.
