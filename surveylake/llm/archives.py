@@ -20,7 +20,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Fields before the length in each version's record line, the URL first.
@@ -142,18 +142,26 @@ def write_records(records: DataFrame, path: str, end: str) -> None:
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def arc_to_warc(spark: SparkSession, arc_path: str, warc_path: str) -> None:
+def _header_number(head: Column, name: str) -> Column:
+    """The whole number in an HTTP header, or null."""
+    return F.regexp_extract(head.cast("string"), rf"(?i)\r\n{name}: (-?\d+)", 1).try_cast("long")
+
+
+def arc_to_warc(spark: SparkSession, arc_path: str, warc_path: str, number_header: str | None = None) -> None:
     """Converts all ARC files below ``arc_path`` to WARC files in the new folder ``warc_path``.
 
     Of responses with equal payloads of ``MIN_REVISIT_BYTES`` or more, the
     earliest (then that with the smallest URL) keeps the payload; the others
-    refer to it. Every record is written, repeated ones too.
+    refer to it. If captures are numbered in the HTTP header ``number_header``,
+    the smallest number goes before the date. Every record is written, repeated
+    ones too.
     """
     captures = read_arc(spark, arc_path)
+    number = F.lit(None).cast("long") if number_header is None else _header_number(F.col("head"), number_header)
     repeated = (
         captures.where((F.col("type") == "response") & (F.col("payload_bytes") >= MIN_REVISIT_BYTES))
         .groupBy("payload_digest")
-        .agg(F.min(F.struct("date", "uri", "record_id")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(F.struct(number.isNull(), number, "date", "uri", "record_id")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
         .select("payload_digest", "first")
     )
@@ -246,7 +254,7 @@ def capture_report(records: DataFrame, id_header: str) -> DataFrame:
 
     ``refers_to`` is that number of the record with the payload.
     """
-    number = F.regexp_extract("head", rf"(?i)\r\n{id_header}: (-?\d+)", 1).cast("long")
+    number = _header_number(F.col("head"), id_header)
     captures = records.where(F.col("type").isin("response", "revisit")).select(
         "record_id", number.alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"
     )

@@ -34,6 +34,14 @@ def test_hosts_pay_for_blocked_links_however_many_do(spark):
     assert [r.page_id for r in got.where("verdict = 'allow'").collect()] == [300]
 
 
+def test_distrust_reaches_further_than_one_link(spark):
+    rows = [(0, "http://bad.test/", None)]
+    hosts = ["bad.test", *(f"hop{i}.example" for i in range(1, 7))]
+    rows += [(i, f"http://{hosts[i]}/", f'<a href="//{hosts[i - 1]}/">x</a>') for i in range(1, 7)]
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), {"test/": "block"})
+    assert sorted(r.page_id for r in got.where("verdict = 'block'").collect()) == [0, 1, 2, 3, 4]
+
+
 def _arc(version: int, pages: list[tuple[int, bytes]]) -> bytes:
     block = f"{version} 0 test\nfields\n".encode()
     out = f"filedesc://x 0.0.0.0 20000101000000 text/plain {len(block)}\n".encode() + block + b"\n"
@@ -54,6 +62,9 @@ def test_archives_of_both_versions_convert(spark, scratch):
     warc = f"{folder}-warc"
     arc_to_warc(spark, folder, warc)
     records = read_warc(spark, warc)
+    numbered = f"{folder}-numbered"
+    arc_to_warc(spark, folder, numbered, "X-Id")
+    assert capture_report(read_warc(spark, numbered), "X-Id").where("record_type = 'revisit' and refers_to = 2").count() == 2
     report = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in capture_report(records, "X-Id").collect()}
     assert report == {
         2: (100, "response", None), 3: (100, "revisit", 2), 7: (100, "revisit", 2),
