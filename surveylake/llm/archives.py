@@ -139,6 +139,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 def write_records(records: DataFrame, path: str, end: str) -> None:
     """Writes the binary column ``record`` to gzipped files, each followed by ``end``."""
     writer = records.select(F.col("record").cast("string")).write.option("lineSep", end).option("compression", "gzip")
+    # Close to the default level in size, at half the time.
+    writer = writer.option("zlib.compress.level", "THREE")
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
