@@ -290,7 +290,8 @@ def _start_merging(table: MergedTable, log_folder: str, questions: DataFrame, ch
     lookup = question_lookup(questions)
 
     def merge(batch: DataFrame, _id: int) -> None:
-        table.merge(validate_events(dedupe_events(batch), lookup).where(F.col("reason").isNull()))
+        # The table keeps one event per moment or key, so resent copies fall together there.
+        table.merge(validate_events(batch, lookup).where(F.col("reason").isNull()))
 
     writer = read_log_stream(table.spark, log_folder, file_glob).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -329,7 +330,9 @@ def leading_events(events: DataFrame) -> DataFrame:
     need not be kept.
     """
     key = ["respondent_token", "question_code"]
-    rows = events.where(F.col("action").isin(ANSWER, CLEAR))
+    rows = events.where(F.col("action").isin(ANSWER, CLEAR)).select(*key, *_WINNER_FIELDS)
+    # Dealt out by key once, for both steps below and for what follows them.
+    rows = rows.repartition(*key)
     # Of events received at the same moment only the winner was ever current.
     rows = rows.groupBy(*key, F.col("received_at").alias("_at")).agg(F.max(_winner()).alias("_w"))
     earlier = Window.partitionBy(*key).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)

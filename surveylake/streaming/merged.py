@@ -39,7 +39,9 @@ class MergedTable:
     def _rows(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.reduce(self.spark.read.schema(self.schema).parquet(*folders)).select(self.schema.names)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        # A run was reduced when it was written.
+        return rows if len(folders) == 1 else self.reduce(rows).select(self.schema.names)
 
     def read(self, version: int | None = None) -> DataFrame:
         """All rows merged so far, or up to an earlier version."""

@@ -109,3 +109,12 @@ def test_results_over_time_end_with_the_current_ones(spark, log):
     rows = got.where(F.col("day") == F.lit(day)).collect()
     if rows:
         assert {(r.question_code, r.choice): (r.respondents, round(r.pct, 9)) for r in rows} == expected
+
+
+def test_events_are_dealt_out_by_key_once(spark, log):
+    _, _, valid = log
+    events = spark.createDataFrame(valid.limit(100).collect(), AL.ANSWER_EVENT_SCHEMA)
+    spans = AL.answer_spans(AL.leading_events(events))
+    assert spans._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    # Resent copies change nothing.
+    assert spark_rows(AL.answer_spans(AL.leading_events(events.union(events)))) == spark_rows(spans)
