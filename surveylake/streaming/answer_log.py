@@ -14,8 +14,8 @@ Three streaming jobs keep tables up to date:
 * ``start_answer_history``: does the same with every answer that was ever
   current, so that results as of any time can be had.
 
-All sinks are idempotent (``foreachBatch`` with an anti-join on the event
-id, or a merge per key), so a micro-batch replayed after a failure
+All sinks are idempotent (``foreachBatch`` that appends only new event
+ids, or a merge per key), so a micro-batch replayed after a failure
 neither loses nor repeats events, and the stream checkpoint makes a restart
 resume where it stopped. The same per-batch logic is exposed for batch use
 (``dedupe_events``, ``validate_events``, ``current_answers``), so the
@@ -194,16 +194,29 @@ def _partition_values(rows: DataFrame, column: str, limit: int) -> list | None:
     return values if len(values) <= limit else None
 
 
+def new_events(rows: DataFrame, landed: DataFrame | None) -> DataFrame:
+    """Each event of ``rows`` once, without those among ``landed`` (event id and received date).
+
+    The rows move between machines once. Dealt out by ranges of received date
+    and event id, together with the landed ids, all copies of an event meet in
+    one task; each task holds few dates (few files per partition when written),
+    and a date that holds a large share of the rows lies in several.
+    """
+    both = rows.withColumn("_landed", F.lit(False))
+    if landed is not None:
+        both = both.unionByName(landed.withColumn("_landed", F.lit(True)), allowMissingColumns=True)
+    copies = Window.partitionBy(RECEIVED_DATE, "event_id").orderBy(F.desc("_landed"))
+    numbered = both.repartitionByRange(RECEIVED_DATE, "event_id").withColumn("_copy", F.row_number().over(copies))
+    return numbered.where((F.col("_copy") == 1) & ~F.col("_landed")).select(*rows.columns)
+
+
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Append the rows whose event id is not yet in the table at ``path``.
+    """Append each event of ``rows`` once, unless it is in the table at ``path`` already.
 
     Resent copies carry the same received time, so only the received-date
     partitions present in ``rows`` are read for the check: the batch's
     distinct dates (a handful of calendar days) become a partition filter on
-    the landed table. The rows are rebalanced on the received date
-    before writing: each date goes to few tasks (few files per partition),
-    and adaptive execution splits a date that holds a large share of the
-    batch instead of writing it from one task.
+    the landed table.
     """
     key_schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField(RECEIVED_DATE, T.DateType())])
     landed = _read_if_exists(spark, path, key_schema)
@@ -211,8 +224,7 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, columns: Sequen
         dates = _partition_values(rows, RECEIVED_DATE, MAX_PRUNED_DATES)
         if dates is not None:
             landed = landed.where(F.col(RECEIVED_DATE).isin(dates))
-        rows = rows.join(landed, ["event_id", RECEIVED_DATE], "left_anti")
-    out = rows.select(*columns, RECEIVED_DATE).hint("rebalance", RECEIVED_DATE)
+    out = new_events(rows.select(*columns, RECEIVED_DATE), landed)
     out.write.mode("append").partitionBy(RECEIVED_DATE).parquet(path)
 
 
@@ -224,15 +236,14 @@ def land_batch(
     quarantine_path: str,
 ) -> None:
     """Validate one micro-batch and append it: valid events to ``valid_path``,
-    invalid ones with their reason to ``quarantine_path``. Replaying a batch
-    appends nothing twice."""
-    checked = validate_events(dedupe_events(batch), lookup).withColumn(RECEIVED_DATE, received_date(F.col("received_at")))
-    checked = checked.persist()
-    try:
-        _append_new(spark, checked.where(F.col("reason").isNull()), valid_path, EVENT_COLUMNS)
-        _append_new(spark, checked.where(F.col("reason").isNotNull()), quarantine_path, EVENT_COLUMNS + ("reason",))
-    finally:
-        checked.unpersist()
+    invalid ones with their reason to ``quarantine_path``. Resent copies and a
+    replayed batch append nothing twice.
+
+    The batch's files are read for each table: that costs less than keeping
+    the checked events, which may not fit in memory."""
+    checked = validate_events(batch, lookup).withColumn(RECEIVED_DATE, received_date(F.col("received_at")))
+    _append_new(spark, checked.where(F.col("reason").isNull()), valid_path, EVENT_COLUMNS)
+    _append_new(spark, checked.where(F.col("reason").isNotNull()), quarantine_path, EVENT_COLUMNS + ("reason",))
 
 
 def start_ingest(

@@ -115,3 +115,14 @@ def test_empty_log_lands_empty_tables(spark, questions, scratch):
     assert AL.read_landed(spark, f"{root}/valid").count() == 0
     assert AL.read_landed(spark, f"{root}/valid").columns == list(AL.EVENT_COLUMNS)
     assert AL.read_current_answers(spark, f"{root}/current").count() == 0
+
+
+def test_new_events_are_dealt_out_once(spark):
+    batch = spark.createDataFrame(FIRST + FIRST + SECOND, AL.ANSWER_EVENT_SCHEMA)
+    batch = batch.withColumn(AL.RECEIVED_DATE, AL.received_date(F.col("received_at")))
+    landed = batch.where(F.col("event_id").isin(1, 10)).select("event_id", AL.RECEIVED_DATE)
+    for known, expected in ((None, range(1, 13)), (landed, [2, 3, 4, 5, 6, 7, 8, 9, 11, 12])):
+        new = AL.new_events(batch, known)
+        assert new._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+        assert sorted(r.event_id for r in new.collect()) == list(expected)
+        assert new.subtract(batch).count() == 0
