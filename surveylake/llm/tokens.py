@@ -7,7 +7,7 @@ from array import array
 from functools import lru_cache
 
 #: Words and stems a worker remembers. Frequent ones come early, so they stay.
-MAX_WORDS, MAX_STEMS = 120_000, 400_000
+MAX_WORDS, MAX_STEMS = 600_000, 400_000
 #: Longer words are never remembered.
 MAX_WORD_CHARS = 40
 #: Separators on which a tokenizer's white space and Python's differ.
@@ -64,18 +64,19 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         split = [t.split() if not any(c in t for c in _UNSURE) else None for t in texts]
-        new = self._look_up({w for words in split if words for w in words if w not in self._words})
-        if len(self._words) < MAX_WORDS:
-            self._words.update((w, x) for w, x in new.items() if len(w) <= MAX_WORD_CHARS)
         known = self._words
-        out = []
-        for text, words in zip(texts, split, strict=True):
-            if words is None:
-                out.extend(self._encoded(self._tokenizer, [text]))
-            elif new:
-                out.append(b"".join([known[w] if w in known else new[w] for w in words]))
-            else:
-                out.append(b"".join(map(known.__getitem__, words)))
+        new = self._look_up(set().union(*filter(None, split)).difference(known))
+        known.update(new)
+        out = [
+            b"".join(map(known.__getitem__, words)) if words is not None else self._encoded(self._tokenizer, [text])[0]
+            for text, words in zip(texts, split, strict=True)
+        ]
+        for w in new:
+            if len(w) > MAX_WORD_CHARS:
+                del known[w]
+        # The words that came last go first.
+        while len(known) > MAX_WORDS:
+            known.popitem()
         return out
 
 

@@ -254,3 +254,23 @@ def test_quality_is_learnt_from_whole_texts(spark):
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int")
     scores = {r.doc_id: r.score for r in score_quality(docs, fit_quality(docs, labels)).collect()}
     assert all((scores[i] >= 0.5) == (i % 2 == 0) for i in range(40, 80))
+
+
+def test_a_large_vocabulary_is_encoded_once(monkeypatch):
+    from surveylake.llm import tokens
+    from surveylake.llm.jobs import tokenizer_file
+
+    encoder = tokens.WordTokenizer(tokenizer_file())
+    text = " ".join(f"{a}{b}{c}" for a in WORDS for b in WORDS for c in WORDS[:50])
+    long = "x" * (tokens.MAX_WORD_CHARS + 1)
+    first = encoder.encode([f"{text} {long}"])
+    asked = []
+    look_up = encoder._look_up
+    monkeypatch.setattr(encoder, "_look_up", lambda words: asked.extend(words) or look_up(words))
+    assert encoder.encode([f"{text} {long}"]) == first
+    assert asked == [long]
+    # With less room the ids stay the same.
+    monkeypatch.setattr(tokens, "MAX_WORDS", 10)
+    assert encoder.encode([f"{text} {long}"]) == first
+    assert len(encoder._words) == 10
+    assert encoder.encode([f"{text} {long}"]) == first
